@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from pricepanel.functions.text import (
 )
 from pricepanel.operators import contracts, quantiles
 from pricepanel.operators.joins import broadcast_if_small
+from pricepanel.session import persist_for_plan
 
 KEY = ["date", "state", "commodity", "market"]
 PANEL_PARTITIONING = ["state", "commodity", "date"]
@@ -146,6 +146,6 @@ def clean_long(raw: DataFrame, registry: DataFrame, k: float = 3.0) -> CleanResu
         "source_file_sha256", "ingested_at")
     # The deduplicated rows feed both the fence aggregation and the flagged
     # table; persisting them (memory, spilling to disk) computes them once.
-    deduped = keep_first(typed, cluster=PANEL_PARTITIONING).drop("seq").persist(StorageLevel.MEMORY_AND_DISK)
+    deduped = persist_for_plan(keep_first(typed, cluster=PANEL_PARTITIONING).drop("seq"))
     flagged_long = normalize_units(flag_outliers(flag_missing(deduped), k))
     return CleanResult(long=flagged_long.select(*LONG_COLUMNS), quarantine=quarantine, valid_rows=valid)

@@ -55,7 +55,11 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str,
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *_cols(by), F.col(order))
+    # Range bounds are sampled from the input partitions.  Sorting inside each
+    # partition first makes that sample independent of shuffle fetch order, so
+    # every evaluation of ``ranged`` assigns each row the same partition id.
+    ranged = (df.sortWithinPartitions(*_cols(by), F.col(order))
+              .repartitionByRange(n_parts, *_cols(by), F.col(order))
               .withColumn(_PART, F.spark_partition_id()))
     per_part = ranged.groupBy(*by, _PART).agg(*[F.sum(w).alias(f"_pp_{w}") for w in weights])
     w_prev = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.operators import cleaning, reshape, star
+from pricepanel.session import release_plan_caches
 from pricepanel.sources import tables
 
 
@@ -24,6 +25,7 @@ class Panel:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, outlier_k: float = 3.0) -> "Panel":
+        release_plan_caches()
         return cls(tables.price_rows(spark, folder), tables.source_registry(spark, folder), outlier_k)
 
     @cached_property

@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = "16g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -37,16 +38,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only when it is unset (as in
-    local tests) is ``fallback`` installed as the checkpoint folder.
+    The folder comes from ``spark.checkpoint.dir``.  When it is unset, ``fallback``
+    (or else a work folder inside the session's table warehouse, the location
+    the session already shares for tables) is installed as the checkpoint folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
         if fallback is None:
-            raise RuntimeError("spark.checkpoint.dir is not set and no fallback was given")
-        os.makedirs(fallback, exist_ok=True)
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            fallback = f"{warehouse.rstrip('/')}/_pricepanel_work"
+        if fallback.startswith("file:"):
+            os.makedirs(fallback[len("file:"):], exist_ok=True)
+        elif "://" not in fallback:
+            os.makedirs(fallback, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         current = fallback
@@ -64,3 +70,34 @@ def new_run_dir(spark: SparkSession, purpose: str, fallback: str | None = None)
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ensure_workers_import(spark: SparkSession) -> None:
+    """Make this package importable by Python workers started for UDFs.
+
+    Where the package is installed on the executors this changes nothing; in
+    local runs from a source checkout it puts the checkout on the workers' path.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join(paths + [root])
+
+
+# DataFrames persisted for the plan being built.  They are released when the
+# next plan starts, so memory holds at most one plan's intermediate tables;
+# a DataFrame whose cache was released is recomputed from its lineage.
+_PERSISTED: list = []
+
+
+def persist_for_plan(df, level=None):
+    from pyspark import StorageLevel
+    out = df.persist(level or StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(out)
+    return out
+
+
+def release_plan_caches() -> None:
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist()
