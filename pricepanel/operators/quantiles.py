@@ -14,6 +14,9 @@ commodity, one state) holds a large share of the rows.  Instead:
 4. a window over ``(group, partition)`` adds the running count inside each
    partition slice.
 
+The range-partitioned value counts are checkpointed with their partition id,
+so steps 3 and 4 read one consistent assignment.
+
 Quantiles are then read off the cumulative counts with linear interpolation
 at position ``(n - 1) * q`` (the definition used by NumPy, pandas, DuckDB's
 ``quantile_cont`` and Spark's ``percentile``).
@@ -26,6 +29,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricepanel.session import shared_dir
+
 _PART = "_qpart"
 
 
@@ -55,12 +60,14 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str,
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range bounds are sampled from the input partitions.  Sorting inside each
-    # partition first makes that sample independent of shuffle fetch order, so
-    # every evaluation of ``ranged`` assigns each row the same partition id.
-    ranged = (df.sortWithinPartitions(*_cols(by), F.col(order))
-              .repartitionByRange(n_parts, *_cols(by), F.col(order))
-              .withColumn(_PART, F.spark_partition_id()))
+    # The partition id is written with the rows (a reliable checkpoint in the
+    # shared checkpoint folder): the per-partition totals and the rows they are
+    # joined back to must see the same assignment, which a recomputed range
+    # shuffle (re-sampled bounds, or a lost executor) does not guarantee.
+    shared_dir(spark)
+    ranged = (df.repartitionByRange(n_parts, *_cols(by), F.col(order))
+              .withColumn(_PART, F.spark_partition_id())
+              .checkpoint(eager=True))
     per_part = ranged.groupBy(*by, _PART).agg(*[F.sum(w).alias(f"_pp_{w}") for w in weights])
     w_prev = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*by)
