@@ -149,10 +149,10 @@ def mid_rank_table(df: DataFrame, by: Sequence[str], value: str,
 
 
 def global_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Number rows 1.. by ``order`` (unique) without a single-task window."""
-    tmp = df.withColumn("_one", F.lit(1))
+    """Number rows 1.. by ``order`` (a unique key) without a single-task window:
+    a range-partitioned running count over the whole table."""
     key = "_okey"
-    keyed = tmp.withColumn(key, F.struct(*_cols(order)))
+    keyed = df.withColumn("_one", F.lit(1).cast("long")).withColumn(key, F.struct(*_cols(order)))
     ranked = running_totals(keyed, [], key, ["_one"])
     return ranked.withColumn(name, (F.col("_one_before") + 1).cast("long")).drop(
         "_one", "_one_before", "_one_total", key, _PART)
