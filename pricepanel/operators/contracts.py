@@ -129,12 +129,12 @@ def failed_checks_column(df: DataFrame) -> Column:
     return F.filter(F.array(*names), lambda x: x.isNotNull())
 
 
-def raw_is_valid_expr() -> Column:
-    """True when a prepared raw row breaks no check and its date is a real day."""
+def raw_is_valid_expr(include_date_parse: bool = True) -> Column:
+    """True when a prepared raw row breaks no check (and, by default, its date is a real day)."""
     bad = None
     for ch in raw_checks(None):
         bad = ch.violation if bad is None else bad | ch.violation
-    return ~(bad | _impossible_day())
+    return ~(bad | _impossible_day()) if include_date_parse else ~bad
 
 
 RAW_QUARANTINE_COLUMNS = ["seq", "date", "state", "market", "commodity", "price", "source_dataset_id"]

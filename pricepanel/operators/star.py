@@ -97,11 +97,10 @@ def answer_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
     """
     wanted = (requests
               .select("request_id", "date_start", "date_end",
-                      F.explode("states").alias("state"), "commodities")
+                      F.explode(F.array_distinct("states")).alias("state"), "commodities")
               .select("request_id", "date_start", "date_end", "state",
-                      F.explode("commodities").alias("commodity"))
-              .where(F.col("date_start") <= F.col("date_end"))
-              .dropDuplicates(["request_id", "state", "commodity"]))
+                      F.explode(F.array_distinct("commodities")).alias("commodity"))
+              .where(F.col("date_start") <= F.col("date_end")))
     w = broadcast_if_small(wanted)
     v = view.alias("v")
     joined = v.join(w.alias("r"),
@@ -112,3 +111,20 @@ def answer_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
                     "inner")
     return joined.select("r.request_id", "v.state", "v.commodity", "v.date",
                          *[F.col(f"v.{m}") for m in MEASURES])
+
+
+def answer_requests_streaming(requests: DataFrame, view: DataFrame) -> DataFrame:
+    """``answer_requests`` for a stream of requests joined to a static view."""
+    wanted = (requests
+              .select("request_id", "date_start", "date_end", F.explode(F.array_distinct("states")).alias("state"),
+                      "commodities")
+              .select("request_id", "date_start", "date_end", "state",
+                      F.explode(F.array_distinct("commodities")).alias("commodity"))
+              .where(F.col("date_start") <= F.col("date_end")))
+    v = view.alias("v")
+    joined = wanted.alias("r").join(v, (F.col("v.state") == F.col("r.state"))
+                                    & (F.col("v.commodity") == F.col("r.commodity"))
+                                    & (F.col("v.date") >= F.col("r.date_start"))
+                                    & (F.col("v.date") <= F.col("r.date_end")), "inner")
+    return joined.select("r.request_id", "v.state", "v.commodity", "v.date",
+                         *[F.col(f"v.{m}") for m in MEASURES])
