@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,9 +66,12 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str,
     # joined back to must see the same assignment, which a recomputed range
     # shuffle (re-sampled bounds, or a lost executor) does not guarantee.
     shared_dir(spark)
-    ranged = (df.repartitionByRange(n_parts, *_cols(by), F.col(order))
+    staged = (df.repartitionByRange(n_parts, *_cols(by), F.col(order))
               .withColumn(_PART, F.spark_partition_id())
-              .checkpoint(eager=True))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    # persisted first so that writing the checkpoint does not recompute it
+    ranged = staged.checkpoint(eager=True)
+    staged.unpersist()
     per_part = ranged.groupBy(*by, _PART).agg(*[F.sum(w).alias(f"_pp_{w}") for w in weights])
     w_prev = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*by)
