@@ -38,7 +38,8 @@ def clean_long(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_long_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _panel(spark, folder).cleaned.quarantine
+    """Rows the cleaning step set aside, with the rules each breaks."""
+    return _panel(spark, folder).cleaned.quarantine.drop("_registered")
 
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
