@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,37 +38,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the cluster's shared checkpoint folder.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all executors and the driver share, from ``spark.checkpoint.dir``.
 
-    The folder comes from ``spark.checkpoint.dir``.  When it is unset, ``fallback``
-    (or else a work folder inside the session's table warehouse, the location
-    the session already shares for tables) is installed as the checkpoint folder.
+    Where the setting is absent, a session in local mode gets a temporary folder,
+    since there all tasks run on one machine; on a cluster it is an error.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        if fallback is None:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            fallback = f"{warehouse.rstrip('/')}/_pricepanel_work"
-        if fallback.startswith("file:"):
-            os.makedirs(fallback[len("file:"):], exist_ok=True)
-        elif "://" not in fallback:
-            os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        current = fallback
-    else:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-    return current
-
-
-def new_run_dir(spark: SparkSession, purpose: str, fallback: str | None = None) -> str:
-    """A fresh folder under the shared checkpoint folder for one job run."""
-    base = shared_dir(spark, fallback)
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="pricepanel-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_run_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared folder for one job run."""
+    return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
