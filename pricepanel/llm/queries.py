@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm import languages, token_counts
+from pricepanel.llm import languages, target_likelihood, token_counts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +30,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.fit(docs.where(_fold(3) != 1))
     found = languages.predict(docs, model)
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Base measures and the trusted-text likelihood verdict of every document; documents labelled good are trusted."""
+    trusted = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
+    return target_likelihood.judge(_documents(spark, folder), trusted)
