@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm import languages, target_likelihood, token_counts
+from pricepanel.llm import languages, ngram_join, target_likelihood, token_counts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +36,8 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Base measures and the trusted-text likelihood verdict of every document; documents labelled good are trusted."""
     trusted = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
     return target_likelihood.judge(_documents(spark, folder), trusted)
+
+
+def document_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and component of near copies for every document."""
+    return ngram_join.link_components(_documents(spark, folder))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
 MIN_WORDS = 50
-THRESHOLD = -0.05
+THRESHOLD = -0.075
 # Up to so many trusted keys are sent to all tasks; beyond, Spark joins by shuffle.
 BROADCAST_KEYS = 1_000_000
 
