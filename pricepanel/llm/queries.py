@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm import languages, ngram_join, target_likelihood, token_counts
+from pricepanel.llm import decontaminate, languages, ngram_join, passages, target_likelihood, token_counts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +41,13 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and component of near copies for every document."""
     return ngram_join.link_components(_documents(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with its number of edits."""
+    return decontaminate.find_items(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.find_passages(_documents(spark, folder))
