@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm import decontaminate, languages, ngram_join, passages, target_likelihood, token_counts
+from pricepanel.llm import decontaminate, languages, ngram_join, passages, source_mix, target_likelihood, token_counts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +51,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.find_passages(_documents(spark, folder))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weights 5, 2, 1 takes."""
+    return source_mix.mix_sources(_documents(spark, folder).withColumn("sources", F.array("source")))

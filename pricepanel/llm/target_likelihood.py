@@ -57,8 +57,8 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     return [round(math.log(g / r) + shift, 3) for g, r in zip(good, raw)]
 
 
-def base_measures(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, words and the counts on which the base rules rest.
+def base_measures(docs: DataFrame, *more: str) -> DataFrame:
+    """Per row: doc_id, columns named in ``more``, words and the counts on which the base rules rest.
 
     n_repeat_words counts words in three-word windows found twice or more in the
     text.  Each window becomes one number, a hash with the window's position in its
@@ -67,7 +67,7 @@ def base_measures(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: _length_without(line, _SPACE) > 0)
     found = docs.select(
-        "doc_id", F.expr(_WORDS).alias("words"), _length_without(text, _SPACE).alias("word_chars"),
+        "doc_id", *more, F.expr(_WORDS).alias("words"), _length_without(text, _SPACE).alias("word_chars"),
         (F.length(text) - _length_without(text, _SYMBOLS)).alias("n_symbols"), lines.alias("lines"),
     )
     found = found.selectExpr(
@@ -81,17 +81,27 @@ def base_measures(docs: DataFrame) -> DataFrame:
                                OR coalesce(shiftright(x, bits) = shiftright(get(windows, i + 1), bits), false)),
         x -> x & (shiftleft(1L, bits) - 1))) AS repeated""")
     return found.selectExpr(
-        "doc_id", "words", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "doc_id", *more, "words", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "aggregate(repeated, 0L, (n, p) -> n + 3) - aggregate(transform(repeated, (p, i) -> greatest(3 - (get(repeated, i + 1) - p), 0)), 0L,"
         " (n, p) -> n + coalesce(p, 0)) AS n_repeat_words")
 
 
-def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Per row: doc_id, n_words, the base measures, base_failed, score and kept."""
+def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, *more: str) -> DataFrame:
+    """Per row: doc_id, columns named in ``more``, n_words, the base measures, base_failed, kept and score."""
     ratios = F.split(F.lit(",".join(map(str, bucket_ratios(docs, trusted)))), ",").cast("array<double>")
-    scored = base_measures(docs).withColumn("grams", F.expr(_GRAMS)).withColumn(
+    scored = base_measures(docs, *more).withColumn("grams", F.expr(_GRAMS)).withColumn(
         "score", F.coalesce(F.aggregate("grams", F.lit(0.0), lambda total, b: total + F.get(ratios, b)) / F.nullif(F.size("grams"), F.lit(0)), F.lit(0.0)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return scored.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc_id", *more, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("score") >= threshold)).alias("kept"), "score")
+
+
+def keep(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that `judge` keeps, with all their columns and without a join.
+
+    Spark would move a filter on the verdict below the steps that compute it and
+    compute them again for each use.  A row number in the filter keeps it in place.
+    """
+    judged = judge(docs.select("doc_id", "text", F.struct("*").alias("row")), trusted, threshold, "row")
+    return judged.withColumn("number", F.monotonically_increasing_id()).where("kept AND number >= 0").select("row.*")
