@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm import decontaminate, languages, ngram_join, passages, source_mix, target_likelihood, token_counts
+from pricepanel.llm import (
+    decontaminate, languages, ngram_join, page_text, passages, quality_lines, source_mix, target_likelihood, token_counts,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +58,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources by weights 5, 2, 1 takes."""
     return source_mix.mix_sources(_documents(spark, folder).withColumn("sources", F.array("source")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from labels of the three quarters that are not held out."""
+    docs = _documents(spark, folder)
+    model = quality_lines.fit(docs, spark.read.parquet(f"{folder}/labels.parquet").where(_fold(4) != 2))
+    found = quality_lines.score(docs, model)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted", "n_lines", "n_bad_lines")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.page_texts(spark.read.parquet(f"{folder}/pages.parquet"))
