@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.llm.selection import rows_with_ids
 from pricepanel.llm.words import blocks, mix, shingle_hashes, split_words, word_hashes
 from pricepanel.session import ensure_workers_import, new_run_dir
 
@@ -122,15 +123,15 @@ def find_passages(docs: DataFrame) -> DataFrame:
     work = new_run_dir(spark, "passages")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
 
-    def search(candidates: DataFrame, number: int, functions: int) -> tuple[DataFrame, DataFrame]:
-        """Pairs of a document and its signature's first document, and what comparing them gave."""
+    def search(docs: DataFrame, number: int, functions: int) -> tuple[DataFrame, DataFrame]:
+        """Compare documents with the first document of each signature; also returns the texts of all that were compared."""
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
                 words = split_words(block.column("text"))
                 keys, owner = signatures(*shingle_hashes(word_hashes(words, lower=True), words.first, SHINGLE), number, functions)
                 yield pa.record_batch({"key": keys.view(np.int64), "doc_id": block.column("doc_id").take(pa.array(owner))})
 
-        signed = candidates.mapInArrow(sign, "key bigint, doc_id bigint")
+        signed = docs.mapInArrow(sign, "key bigint, doc_id bigint")
         shared = signed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("final")).where("first < final")
         pairs = signed.join(shared.select("key", "first"), "key").where("doc_id > first").select("doc_id", "first").distinct()
         pairs.write.parquet(f"{work}/pairs-{functions}")
@@ -140,17 +141,19 @@ def find_passages(docs: DataFrame) -> DataFrame:
             F.concat_ws(".", "first", F.pmod(F.xxhash64("doc_id"), "parts")).alias("cell"), "doc_id", F.lit(True).alias("follows"))
         firsts = parts.select(F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("first").alias("doc_id")).select(
             F.concat_ws(".", "doc_id", "part").alias("cell"), "doc_id", F.lit(False).alias("follows"))
-        cells = followers.unionByName(firsts).join(docs, "doc_id").select("cell", "follows", "doc_id", "text")
+        # Only texts with a possible partner are shuffled to the cells.
+        involved = pairs.select("doc_id").unionByName(pairs.select(F.col("first").alias("doc_id")))
+        rows_with_ids(docs, involved).write.parquet(f"{work}/texts-{functions}")
+        texts = spark.read.parquet(f"{work}/texts-{functions}")
+        cells = followers.unionByName(firsts).join(texts, "doc_id").select("cell", "follows", "doc_id", "text")
         compared = cells.repartition("cell").sortWithinPartitions("cell", "follows").mapInArrow(
             _compare, "doc_id bigint, other_id bigint, start bigint, end bigint, n_words bigint")
         compared.write.parquet(f"{work}/compared-{functions}")
-        return pairs, spark.read.parquet(f"{work}/compared-{functions}")
+        return texts, spark.read.parquet(f"{work}/compared-{functions}")
 
-    _, found = search(docs, *SEARCHES[0])
+    texts, found = search(docs, *SEARCHES[0])
     # Documents that share nothing with a first document may still share it with one another.
-    unlike = found.where("n_words = 0")
-    again = unlike.select("doc_id").distinct()
-    _, more = search(docs.join(again, "doc_id"), *SEARCHES[1])
+    _, more = search(rows_with_ids(texts, found.where("n_words = 0")), *SEARCHES[1])
     return found.unionByName(more).where("n_words > 0").distinct()
 
 
