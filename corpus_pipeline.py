@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm import decontaminate, ngram_join, passages, source_mix, target_likelihood
+from pricepanel.llm.selection import rows_with_ids
 from pricepanel.session import new_run_dir
 
 
@@ -21,8 +22,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest doc_id, of each group of near copies."""
-    first = ngram_join.link_components(docs).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    others = ngram_join.link_components(docs).where("component_id <> doc_id")
+    return rows_with_ids(docs, others, "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +33,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in which no benchmark item is found."""
-    leaks = decontaminate.find_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    leaks = decontaminate.find_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows_with_ids(docs, leaks, "left_anti")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
