@@ -16,9 +16,9 @@ MARKETS = ["Retail", "Wholesale"]
 MARKET_DIVISORS = {"Wholesale": 100.0, "Retail": 1.0}
 
 # Anchored shapes checked by the raw contract.
-DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-SHA256_PATTERN = r"^[0-9a-f]{64}$"
+DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+SHA256_PATTERN = r"^[0-9a-f]{64}\z"
 DATE_FORMAT = "dd-MM-yyyy"
 
 RAW_TEXT_COLUMNS = ["date", "state", "market", "commodity", "price", "unit", "note"]

@@ -15,7 +15,7 @@ from pricepanel.functions.text import slug
 from pricepanel.operators import contracts, describe, ranktests, reshape, resampling
 from pricepanel.operators import cleaning
 from pricepanel.plans.panel import Panel
-from pricepanel.session import new_run_dir
+from pricepanel.session import new_run_dir, persist_for_plan
 from pricepanel.sources import lineage_log, stages, tables
 
 
@@ -79,14 +79,18 @@ def audited_write(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def export_posthoc_csv(pairs: DataFrame, out_dir: str) -> DataFrame:
-    """One CSV folder per commodity (``slug=<slug>``), header included; returns the rows read back."""
-    with_slug = pairs.withColumn("slug", slug("commodity"))
-    with_slug.write.mode("overwrite").partitionBy("slug").option("header", True).option("escape", '"').csv(out_dir)
+    """One CSV folder per commodity (``posthoc_<slug>``), header included; returns the rows read back."""
+    spark, columns = pairs.sparkSession, ["commodity", "state_a", "state_b", "median_diff", "U_statistic", "p_value", "p_value_bh", "significant_bh"]
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    pairs = persist_for_plan(pairs.withColumn("slug", slug("commodity")))
+    paths = []
+    for row in pairs.select("slug").distinct().orderBy("slug").collect():  # one per commodity
+        paths.append(f"{out_dir}/posthoc_{row['slug']}")
+        pairs.where(F.col("slug") == row["slug"]).select(*columns).write.mode("overwrite").options(**exact).csv(paths[-1])
     schema = ("commodity string, state_a string, state_b string, median_diff double, U_statistic double, "
-              "p_value double, p_value_bh double, significant_bh boolean, slug string")
-    back = pairs.sparkSession.read.schema(schema).option("header", True).option("escape", '"').csv(out_dir)
-    return back.select("slug", "commodity", "state_a", "state_b", "median_diff", "U_statistic", "p_value",
-                       "p_value_bh", "significant_bh")
+              "p_value double, p_value_bh double, significant_bh boolean")
+    back = spark.read.schema(schema).options(**exact).csv(paths) if paths else spark.createDataFrame([], schema)
+    return back.select(slug("commodity").alias("slug"), *columns)
 
 
 def csv_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

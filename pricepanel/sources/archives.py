@@ -38,24 +38,31 @@ def _data_member(content: bytes) -> tuple[str | None, str | None]:
         names = zf.namelist()
     except Exception:
         return None, "not a zip"
-    members = [n for n in names if n.lower().endswith(".csv") and n.rsplit("/", 1)[-1] != META_MEMBER]
+    members = [n for n in names if n.endswith(".csv") and n != META_MEMBER]
     if not members:
         return None, "no data member"
     if len(members) > 1:
         return None, "several data members"
+    try:
+        zf.read(members[0]).decode("utf-8-sig")
+    except UnicodeDecodeError:
+        return None, "not UTF-8"
+    except Exception:
+        return None, "damaged data member"
     return members[0], None
 
 
 def _read_lines(content: bytes, member: str) -> list[list]:
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         text = zf.read(member).decode("utf-8-sig")
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # a field may be as long as the file
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)
     if header is None:
         return []
     pos = {name: i for i, name in enumerate(header)}
     rows = []
-    for line_no, fields in enumerate(reader, start=1):
+    for line_no, fields in enumerate(filter(None, reader), start=1):  # a blank line is no record
         out = [line_no]
         for col in RAW_TEXT_COLUMNS:
             i = pos.get(col)
@@ -109,7 +116,7 @@ def counted_deliveries(archives: DataFrame) -> DataFrame:
 
 
 def dataset_id_of(name_col: str = "archive_name"):
-    return F.regexp_extract(F.col(name_col), r"^([0-9]+)", 1).cast("long")
+    return F.regexp_extract(F.col(name_col), r"^([0-9]+)", 1).try_cast("long")
 
 
 PROVENANCE_COLUMNS = ["archive_name", "line_no", *RAW_TEXT_COLUMNS, "source_dataset_id", "source_file_sha256",
