@@ -1,19 +1,22 @@
 """Cleaning of raw price rows into the typed long table.
 
-Plan shape of ``clean_long`` (one scan of the raw rows):
+Plan shape of the long table (one scan of the raw rows):
 
 * missing tokens -> NULL, contract checks (registry broadcast), quarantine split;
 * hash-repartition on (state, commodity, date) and keep the smallest ``seq``
   per (date, state, commodity, market).  The window's clustering is satisfied
-  by that partitioning, and so is the later pivot to the wide panel, so the
-  long -> wide path needs a single shuffle;
+  by that partitioning, and so is a later pivot of the long table;
 * Tukey fences per (commodity, market) from exact quartiles (see
   ``quantiles``), joined back as a small broadcast table.
+
+The wide panel needs neither flags nor the other columns, so it is aggregated from the
+typed rows directly.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.text import (
     MARKET_DIVISORS, MISSING_TOKENS, PRICE_PATTERN, parse_day_first,
 )
-from pricepanel.operators import contracts, quantiles
+from pricepanel.operators import contracts, quantiles, reshape
 from pricepanel.operators.joins import broadcast_if_small
 from pricepanel.session import persist_for_plan
 
@@ -117,13 +120,31 @@ def normalize_units(long_df: DataFrame) -> DataFrame:
 
 @dataclass
 class CleanResult:
-    """The typed long table and what cleaning set aside."""
-    long: DataFrame
+    """The cleaned rows of a raw table.  Each part is planned when it is first read, so
+    that only readers of the outlier flags pay for the fences."""
     quarantine: DataFrame
     valid_rows: DataFrame
+    typed: DataFrame
+    outlier_k: float
+
+    @cached_property
+    def deduped(self) -> DataFrame:
+        """Typed rows, the first loaded per key, with normalised prices but no outlier flags."""
+        return normalize_units(flag_missing(keep_first(self.typed, cluster=PANEL_PARTITIONING).drop("seq")))
+
+    @cached_property
+    def long(self) -> DataFrame:
+        # The rows feed both the fence aggregation and the flagged table; persisting
+        # them (memory, spilling to disk) computes them once.
+        return flag_outliers(persist_for_plan(self.deduped), self.outlier_k).select(*LONG_COLUMNS)
+
+    @cached_property
+    def wide(self) -> DataFrame:
+        """The wide panel straight from the typed rows: one aggregation with a map-side combine."""
+        return persist_for_plan(reshape.first_prices(self.typed))
 
     def dedup_report(self) -> DataFrame:
-        return dedup_report(self.valid_rows, self.long)
+        return dedup_report(self.valid_rows, self.deduped)
 
 
 def clean_long(raw: DataFrame, registry: DataFrame, k: float = 3.0) -> CleanResult:
@@ -144,8 +165,4 @@ def clean_long(raw: DataFrame, registry: DataFrame, k: float = 3.0) -> CleanResu
         "seq", parse_day_first("date").alias("date"), "state", "market", "commodity",
         F.col("price").cast("double").alias("price"), "unit", "source_dataset_id",
         "source_file_sha256", "ingested_at")
-    # The deduplicated rows feed both the fence aggregation and the flagged
-    # table; persisting them (memory, spilling to disk) computes them once.
-    deduped = persist_for_plan(keep_first(typed, cluster=PANEL_PARTITIONING).drop("seq"))
-    flagged_long = normalize_units(flag_outliers(flag_missing(deduped), k))
-    return CleanResult(long=flagged_long.select(*LONG_COLUMNS), quarantine=quarantine, valid_rows=valid)
+    return CleanResult(quarantine, valid, typed, k)

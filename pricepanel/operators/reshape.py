@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.functions.text import MARKET_DIVISORS
+
 WIDE_KEY = ["state", "commodity", "date"]
 WIDE_COLUMNS = ["state", "commodity", "date", "retail_price", "wholesale_price", "margin_pct"]
 
@@ -26,8 +28,28 @@ def pivot_wide(long_df: DataFrame, value: str = "price_normalized") -> DataFrame
     wide = present.groupBy(*WIDE_KEY).agg(
         F.max(F.when(F.col("market") == "Retail", v)).alias("retail_price"),
         F.max(F.when(F.col("market") == "Wholesale", v)).alias("wholesale_price"))
-    wide = wide.where(F.col("retail_price").isNotNull() | F.col("wholesale_price").isNotNull())
-    return wide.withColumn("margin_pct", margin_expr(F.col("retail_price"), F.col("wholesale_price")))
+    return _with_margin(wide)
+
+
+def first_prices(typed: DataFrame) -> DataFrame:
+    """The wide panel from typed rows (``seq``, key, ``price``) that may repeat a key.
+
+    Per market the row with the smallest ``seq`` counts, also when it has no price;
+    the result equals ``pivot_wide`` of the deduplicated, normalised long table.
+    """
+    order = F.coalesce("seq", F.lit(-2**63))  # a row without a number comes first
+
+    def first(market: str) -> Column:
+        here = F.col("market") == market
+        return F.min_by("price", F.when(here, order)) / MARKET_DIVISORS[market]
+
+    return _with_margin(typed.groupBy(*WIDE_KEY).agg(first("Retail").alias("retail_price"),
+                                                     first("Wholesale").alias("wholesale_price")))
+
+
+def _with_margin(wide: DataFrame) -> DataFrame:
+    priced = wide.where(F.col("retail_price").isNotNull() | F.col("wholesale_price").isNotNull())
+    return priced.withColumn("margin_pct", margin_expr(F.col("retail_price"), F.col("wholesale_price")))
 
 
 def margins(wide: DataFrame) -> DataFrame:

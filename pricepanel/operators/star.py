@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pricepanel.operators.joins import broadcast_if_small
 
 MEASURES = ["retail_price", "wholesale_price", "margin_pct"]
+DIMENSION_KEYS = {"dim_date": "date", "dim_state": "state_id", "dim_commodity": "commodity_id"}
+VIEW_COLUMNS = ["date", "year", "month", "year_month", "state", "commodity", *MEASURES]
 
 
 def _numbered(names: DataFrame, name: str, id_col: str) -> DataFrame:
@@ -29,11 +31,13 @@ def dim_commodity(wide: DataFrame) -> DataFrame:
     return _numbered(wide.select("commodity").distinct(), "commodity", "commodity_id")
 
 
+def with_calendar(df: DataFrame) -> DataFrame:
+    return df.withColumns({"year": F.year("date").cast("long"), "month": F.month("date").cast("long"),
+                           "year_month": F.date_format("date", "yyyy-MM")})
+
+
 def dim_date(wide: DataFrame) -> DataFrame:
-    d = wide.select("date").distinct()
-    return d.select("date", F.year("date").cast("long").alias("year"),
-                    F.month("date").cast("long").alias("month"),
-                    F.date_format("date", "yyyy-MM").alias("year_month"))
+    return with_calendar(wide.select("date").distinct())
 
 
 def fact_price(wide: DataFrame, states: DataFrame, commodities: DataFrame) -> DataFrame:
@@ -42,12 +46,10 @@ def fact_price(wide: DataFrame, states: DataFrame, commodities: DataFrame) -> Da
     return f.select("date", "state_id", "commodity_id", *MEASURES)
 
 
-def fact_price_view(fact: DataFrame, dates: DataFrame, states: DataFrame,
-                    commodities: DataFrame) -> DataFrame:
-    v = (fact.join(broadcast_if_small(dates), "date", "inner")
-         .join(broadcast_if_small(states), "state_id", "inner")
-         .join(broadcast_if_small(commodities), "commodity_id", "inner"))
-    return v.select("date", "year", "month", "year_month", "state", "commodity", *MEASURES)
+def fact_price_view_sql(names: dict[str, str]) -> str:
+    """Text of the stored reporting view: every dimension joined to the facts by its key."""
+    joins = " ".join(f"JOIN {names[dimension]} USING ({key})" for dimension, key in DIMENSION_KEYS.items())
+    return f"SELECT {', '.join(VIEW_COLUMNS)} FROM {names['fact_price']} {joins}"
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:

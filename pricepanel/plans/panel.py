@@ -36,9 +36,9 @@ class Panel:
     def long(self) -> DataFrame:
         return self.cleaned.long
 
-    @cached_property
+    @property
     def wide(self) -> DataFrame:
-        return reshape.pivot_wide(self.long)
+        return self.cleaned.wide
 
     @property
     def margins(self) -> DataFrame:
@@ -62,4 +62,5 @@ class Panel:
 
     @cached_property
     def view(self) -> DataFrame:
-        return star.fact_price_view(self.fact, self.dim_date, self.dim_state, self.dim_commodity)
+        """The reporting view.  Without stored star tables it needs no ids: it is the wide panel plus calendar fields."""
+        return star.with_calendar(self.wide).select(*star.VIEW_COLUMNS)

@@ -14,6 +14,7 @@ from pricepanel.operators import (
     changes, cleaning, contracts, describe, power, ranktests, regression, reshape, resampling,
 )
 from pricepanel.plans.panel import Panel
+from pricepanel.session import persist_for_plan
 from pricepanel.sources import tables
 
 # Commodity whose price changes are tested against all others.
@@ -55,18 +56,17 @@ def coerce_price(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_missing(spark: SparkSession, folder: str) -> DataFrame:
-    return _panel(spark, folder).long.select("date", "state", "commodity", "market", "price", "price_missing")
+    return _panel(spark, folder).cleaned.deduped.select("date", "state", "commodity", "market", "price", "price_missing")
 
 
 def flag_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    p = _panel(spark, folder)
-    deduped = p.long.drop("price_outlier")
+    deduped = persist_for_plan(_panel(spark, folder).cleaned.deduped)
     return cleaning.flag_outliers(deduped, keep_quartiles=True).select(
         "date", "state", "commodity", "market", "price", "q1", "q3", "price_outlier")
 
 
 def normalize_units(spark: SparkSession, folder: str) -> DataFrame:
-    return _panel(spark, folder).long.select("date", "state", "commodity", "market", "price", "price_normalized")
+    return _panel(spark, folder).cleaned.deduped.select("date", "state", "commodity", "market", "price", "price_normalized")
 
 
 def pivot_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +181,7 @@ def approx_cell_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_outlier_fences(spark: SparkSession, folder: str) -> DataFrame:
-    return describe.approx_outlier_fences(_panel(spark, folder).long)
+    return describe.approx_outlier_fences(persist_for_plan(_panel(spark, folder).cleaned.deduped))
 
 
 # ------------------------------------------------------------ series and ranks
