@@ -52,19 +52,16 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
-def running_totals(df: DataFrame, by: Sequence[str], order: str,
-                   weights: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Add ``<w>_before`` (sum of w over earlier rows of the group, by ``order``)
-    and ``<w>_total`` (group total) for each weight column.
+def in_ranges(df: DataFrame, by: Sequence[str], order: str, partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned on ``(by, order)``, with the number of their partition in ``_qpart``.
 
-    Rows must be unique per ``(by, order)``; value-count tables are.
+    The partition id is written with the rows (a reliable checkpoint in the shared
+    folder): figures per partition and the rows they are combined with must see the same
+    assignment, which a recomputed range shuffle (re-sampled bounds, or a lost executor)
+    does not guarantee.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The partition id is written with the rows (a reliable checkpoint in the
-    # shared checkpoint folder): the per-partition totals and the rows they are
-    # joined back to must see the same assignment, which a recomputed range
-    # shuffle (re-sampled bounds, or a lost executor) does not guarantee.
     shared_dir(spark)
     staged = (df.repartitionByRange(n_parts, *_cols(by), F.col(order))
               .withColumn(_PART, F.spark_partition_id())
@@ -72,6 +69,17 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str,
     # persisted first so that writing the checkpoint does not recompute it
     ranged = staged.checkpoint(eager=True)
     staged.unpersist()
+    return ranged
+
+
+def running_totals(df: DataFrame, by: Sequence[str], order: str,
+                   weights: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add ``<w>_before`` (sum of w over earlier rows of the group, by ``order``)
+    and ``<w>_total`` (group total) for each weight column.
+
+    Rows must be unique per ``(by, order)``; value-count tables are.
+    """
+    ranged = in_ranges(df, by, order, partitions)
     per_part = ranged.groupBy(*by, _PART).agg(*[F.sum(w).alias(f"_pp_{w}") for w in weights])
     w_prev = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*by)
