@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators import (
-    changes, cleaning, contracts, describe, power, ranktests, regression, reshape, resampling,
+    audits, changes, cleaning, contracts, describe, power, ranktests, regression, reshape, resampling,
 )
 from pricepanel.plans.panel import Panel
-from pricepanel.session import persist_for_plan
+from pricepanel.session import ensure_workers_import, persist_for_plan
 from pricepanel.sources import tables
 
 # Commodity whose price changes are tested against all others.
@@ -184,6 +184,29 @@ def approx_outlier_fences(spark: SparkSession, folder: str) -> DataFrame:
     return describe.approx_outlier_fences(persist_for_plan(_panel(spark, folder).cleaned.deduped))
 
 
+# ------------------------------------------------------------------- audits
+
+def state_month_margin_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.state_month_trend(_panel(spark, folder).wide)
+
+
+def commodity_state_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.coverage(_panel(spark, folder).wide)
+
+
+def misplaced_decimals(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.misplaced_decimals(_panel(spark, folder).cleaned.deduped)
+
+
+def transform_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.row_accounting(_panel(spark, folder).cleaned)
+
+
+def state_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_workers_import(spark)
+    return audits.state_name_variants(tables.price_rows(spark, folder))
+
+
 # ------------------------------------------------------------ series and ranks
 
 def pct_change(spark: SparkSession, folder: str) -> DataFrame:

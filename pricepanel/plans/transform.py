@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.text import slug
-from pricepanel.operators import contracts, describe, ranktests, reshape, resampling
+from pricepanel.operators import audits, contracts, describe, ranktests, reshape, resampling
 from pricepanel.operators import cleaning
 from pricepanel.plans.panel import Panel
 from pricepanel.session import new_run_dir, persist_for_plan
@@ -39,13 +39,14 @@ def run_transform(spark: SparkSession, raw: DataFrame, registry: DataFrame, out_
 
     def write() -> None:
         contracts.raise_on_failures(contracts.validate_long(long_df, registry), "long")
-        stages.publish(panel.cleaned.quarantine.drop("_registered"), f"{out_dir}/raw_quarantine")
         long_version = stages.publish(long_df, f"{out_dir}/prices_long.staged")
         if fail_after_long:
             raise RuntimeError("transform stopped after writing the long table")
         contracts.raise_on_failures(contracts.validate_wide(wide), "wide")
         wide_version = stages.publish(wide, f"{out_dir}/prices_wide.staged")
-        # Both tables are complete: make them visible together.
+        # All tables are complete: make them visible together.
+        stages.publish(panel.cleaned.quarantine.drop("_registered"), f"{out_dir}/raw_quarantine")
+        audits.row_accounting(panel.cleaned).coalesce(1).write.mode("overwrite").json(f"{out_dir}/row_accounting")
         stages.point(spark, f"{out_dir}/prices_long", f"{out_dir}/prices_long.staged", long_version)
         stages.point(spark, f"{out_dir}/prices_wide", f"{out_dir}/prices_wide.staged", wide_version)
         quality_report(long_df, wide).coalesce(1).write.mode("overwrite").json(f"{out_dir}/quality_report")
@@ -72,10 +73,10 @@ def audited_write(spark: SparkSession, folder: str, out_dir: str | None = None)
     out = out_dir or new_run_dir(spark, "audited")
     panel = Panel.from_folder(spark, folder)
     log = f"{out}/run_log"
-    lineage_log.audited(spark, log, "clean_prices", inputs={"raw_prices": panel.raw},
-                        outputs={"prices_long": panel.long, "prices_wide": panel.wide},
-                        action=lambda: stages.publish(panel.wide, f"{out}/prices_wide"))
-    return lineage_log.read_events(spark, log)
+    run_id = lineage_log.audited(spark, log, "clean_prices", inputs={"raw_prices": panel.raw},
+                                 outputs={"prices_long": panel.long, "prices_wide": panel.wide},
+                                 action=lambda: stages.publish(panel.wide, f"{out}/prices_wide"))
+    return lineage_log.read_events(spark, log).where(F.col("run_id") == run_id)
 
 
 def export_posthoc_csv(pairs: DataFrame, out_dir: str) -> DataFrame:

@@ -137,6 +137,20 @@ def provenance_tag(archives: DataFrame, registry: DataFrame, ingested_at) -> Dat
         *PROVENANCE_COLUMNS, "received_at")
 
 
+def delivery_status(archives: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per dataset id, registered or delivered: archives, usable ones (by their latest delivery) and a status."""
+    deliveries = archives.select("archive_name", "received_at", F.lit(1).alias("usable")).unionByName(
+        rejected_archives(archives).select("archive_name", "received_at", F.lit(-1).alias("usable")))
+    latest = (deliveries.groupBy("archive_name", "received_at").agg((F.sum("usable") > 0).alias("usable"))
+              .groupBy("archive_name").agg(F.max_by("usable", "received_at").alias("usable")))
+    per_id = latest.groupBy(dataset_id_of().alias("dataset_id")).agg(F.count("archive_name").alias("archives"), F.count_if("usable").alias("usable"))
+    known = registry.select("dataset_id").where("dataset_id IS NOT NULL").distinct().withColumn("registered", F.lit(True))
+    found = per_id.join(known, "dataset_id", "full").fillna(0, ["archives", "usable"])
+    status = (F.when(F.col("registered").isNull(), "unregistered").when(F.col("archives") == 0, "missing")
+              .when(F.col("usable") == 0, "rejected").otherwise("delivered"))
+    return found.select("dataset_id", "archives", "usable", status.alias("status"))
+
+
 def missing_sources(archives: DataFrame, registry: DataFrame) -> DataFrame:
     """Registered datasets without an archive, and archives with an unregistered id."""
     counted = counted_deliveries(archives).select("archive_name", dataset_id_of().alias("dataset_id"))
