@@ -273,13 +273,7 @@ def min_detectable_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kruskal_power_table(spark: SparkSession, folder: str) -> DataFrame:
-    wide = _panel(spark, folder).wide
-    kw = ranktests.kruskal_wallis(wide)
-    ap = power.achieved_power(kw).select("commodity", "achieved_power")
-    mde = power.min_detectable_effect(wide).select(
-        "commodity", F.col("minimum_detectable_eta_squared").alias("mde_eta_squared"))
-    return (kw.join(ap, "commodity", "left").join(mde, "commodity", "left")
-            .orderBy(F.col("epsilon_squared").desc_nulls_last(), F.col("commodity")))
+    return power.kruskal_power_table(_panel(spark, folder).wide).orderBy(F.col("epsilon_squared").desc_nulls_last(), F.col("commodity"))
 
 
 # -------------------------------------------------------------- regression

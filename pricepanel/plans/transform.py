@@ -8,16 +8,21 @@ job's outputs: stage tables, post-hoc CSV exports and JSON documents.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricepanel.functions.text import slug
-from pricepanel.operators import audits, contracts, describe, ranktests, reshape, resampling
-from pricepanel.operators import cleaning
+from pricepanel.operators import audits, changes, contracts, describe, power, ranktests, regression, resampling
 from pricepanel.plans.panel import Panel
 from pricepanel.session import new_run_dir, persist_for_plan
 from pricepanel.sources import lineage_log, stages, tables
 
+# Commodities whose price changes are tested against all others.
+INTERVENED_COMMODITIES = ["Onion (Red)"]
+
 
 def quality_report(long_df: DataFrame, wide: DataFrame) -> DataFrame:
     """One-row quality document: per-group rows and whole-table figures."""
@@ -33,6 +38,7 @@ def run_transform(spark: SparkSession, raw: DataFrame, registry: DataFrame, out_
 
     ``fail_after_long`` stops the job after the long table is written (used to
     check that a stopped run leaves nothing visible)."""
+    contracts.require_schema(raw)
     panel = Panel(raw, registry)
     long_df, wide = panel.long, panel.wide
     log = f"{out_dir}/run_log"
@@ -100,32 +106,61 @@ def csv_export(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     return export_posthoc_csv(ranktests.pairwise_mann_whitney(wide, top), out_dir or new_run_dir(spark, "posthoc"))
 
 
-def results_document(wide: DataFrame, long_df: DataFrame) -> DataFrame:
-    """One-row results document assembling the analysis sections."""
-    from pricepanel.operators import changes, power, regression
-    kw = ranktests.kruskal_wallis(wide)
-    ap = power.achieved_power(kw).select("commodity", "achieved_power")
-    table = kw.join(ap, "commodity", "left")
+def _figures(section: str, df: DataFrame, item: str | None = None) -> DataFrame:
+    """One row per number or flag of a report: section, item, metric and value."""
+    metrics = [f.name for f in df.schema if isinstance(f.dataType, (T.NumericType, T.BooleanType))]
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]))
+    return df.select(F.lit(section).alias("section"), (F.col(item) if item else F.lit("")).alias("item"), values.alias("f")).select("section", "item", "f.*")
+
+
+def analysis_figures(wide: DataFrame, long_df: DataFrame) -> DataFrame:
+    """Every figure of the analysis, one row each."""
+    tests = persist_for_plan(power.kruskal_power_table(wide))
+    vif = regression.state_vif(wide)
+    dispersion = describe.cross_state_dispersion(wide.where(F.col("commodity").isin(INTERVENED_COMMODITIES)))
     sections = [
-        describe.overall_summary(wide).select(F.struct("*").alias("summary")),
-        describe.shape_moments(wide).select(F.struct("*").alias("shape")),
-        ranktests.levene_test(wide).select(F.struct("*").alias("levene")),
-        table.agg(F.sort_array(F.collect_list(F.struct(*table.columns))).alias("kruskal_wallis"),
-                  F.count_if(F.col("significant_bh")).cast("long").alias("n_significant_commodities")),
-        regression.model_diagnostics(wide).select(F.struct("*").alias("model")),
-        changes.volatility_test(wide, ["Onion (Red)"]).select(F.struct("*").alias("volatility")),
-        resampling.bootstrap_median(wide).select(F.struct("*").alias("bootstrap")),
-        resampling.outlier_sensitivity(long_df, wide).select(F.struct("*").alias("sensitivity")),
+        ("overall_summary", describe.overall_summary(wide), None),
+        ("price_correlation", describe.price_correlation(wide), None),
+        ("summary_by_state", describe.summary_by_state(wide), "state"),
+        ("summary_by_commodity", describe.summary_by_commodity(wide), "commodity"),
+        ("shape_moments", describe.shape_moments(wide), None),
+        ("levene_test", ranktests.levene_test(wide), None),
+        ("kruskal_power_table", tests, "commodity"),
+        ("kruskal_power_table", tests.agg(F.count_if("significant_bh").alias("n_significant")), None),
+        ("top_significant", ranktests.top_significant(tests), "commodity"),
+        ("model_diagnostics", regression.model_diagnostics(wide), None),
+        ("state_effects", regression.state_effects(regression.fixed_effects_ols(wide)), "state"),
+        ("state_vif", vif.agg(F.min("vif").alias("min"), F.max("vif").alias("max"), F.avg("vif").alias("mean")), None),
+        ("cross_state_dispersion", dispersion, "year_month"),
+        ("volatility_test", changes.volatility_test(wide, INTERVENED_COMMODITIES), None),
+        ("outlier_sensitivity", resampling.outlier_sensitivity(long_df, wide), None),
+        ("shapiro_wilk", resampling.shapiro_wilk(wide, 5000, 42), None),
+        ("bootstrap_median", resampling.bootstrap_median(wide, 500, 42), None),
     ]
-    doc = sections[0]
-    for s in sections[1:]:
-        doc = doc.crossJoin(s)
-    return doc
+    return reduce(DataFrame.unionByName, [_figures(*s) for s in sections])
 
 
-def headline_results(spark: SparkSession, folder: str) -> DataFrame:
-    p = Panel.from_folder(spark, folder)
-    return results_document(p.wide, p.long)
+def write_results(panel: Panel, out_dir: str) -> DataFrame:
+    """Write the results document, replacing an earlier one, and read it back."""
+    doc = analysis_figures(panel.wide, panel.long)
+    doc.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(f"{out_dir}/results")
+    return panel.raw.sparkSession.read.schema(doc.schema).json(f"{out_dir}/results")
+
+
+def headline_results(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every figure of the analysis, the normality test and the bootstrap interval included."""
+    return write_results(Panel.from_folder(spark, folder), out_dir or new_run_dir(spark, "results"))
+
+
+def results_document(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The whole analysis job: the results document and a post-hoc table per top commodity; returns
+    the document's figures that are exact, so without those drawn at random."""
+    out = out_dir or new_run_dir(spark, "results")
+    panel = Panel.from_folder(spark, folder)
+    doc = write_results(panel, out)
+    top = ranktests.top_significant(ranktests.kruskal_wallis(panel.wide))
+    export_posthoc_csv(ranktests.pairwise_mann_whitney(panel.wide, top), out)
+    return doc.where(~F.col("section").isin("shapiro_wilk", "bootstrap_median"))
 
 
 def json_report_io(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -136,9 +171,7 @@ def json_report_io(spark: SparkSession, folder: str, out_dir: str | None = None)
     arch.ingest_manifest(tables.read_table(spark, folder, "source_archives"), p.registry) \
         .coalesce(1).write.mode("overwrite").json(f"{out}/manifest")
     quality_report(p.long, p.wide).coalesce(1).write.mode("overwrite").json(f"{out}/quality_report")
-    doc = results_document(p.wide, p.long)
-    doc.coalesce(1).write.mode("overwrite").json(f"{out}/results")
-    return spark.read.schema(doc.schema).json(f"{out}/results")
+    return write_results(p, out)
 
 
 def refresh(spark: SparkSession, raw: DataFrame, new_rows: DataFrame, registry: DataFrame,

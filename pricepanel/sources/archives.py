@@ -151,17 +151,6 @@ def delivery_status(archives: DataFrame, registry: DataFrame) -> DataFrame:
     return found.select("dataset_id", "archives", "usable", status.alias("status"))
 
 
-def missing_sources(archives: DataFrame, registry: DataFrame) -> DataFrame:
-    """Registered datasets without an archive, and archives with an unregistered id."""
-    counted = counted_deliveries(archives).select("archive_name", dataset_id_of().alias("dataset_id"))
-    reg = registry.select("dataset_id")
-    no_archive = reg.join(counted, "dataset_id", "left_anti").select(
-        "dataset_id", F.lit(None).cast("string").alias("archive_name"), F.lit("no archive").alias("reason"))
-    unregistered = counted.join(reg, "dataset_id", "left_anti").select(
-        "dataset_id", "archive_name", F.lit("unregistered dataset id").alias("reason"))
-    return no_archive.unionByName(unregistered)
-
-
 def ingest_manifest(archives: DataFrame, registry: DataFrame) -> DataFrame:
     """Per registered dataset: readable counted archives, rows read and their hashes."""
     counted = counted_deliveries(archives).withColumn("dataset_id", dataset_id_of())
