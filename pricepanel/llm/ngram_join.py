@@ -222,8 +222,9 @@ def link_components(docs: DataFrame) -> DataFrame:
     # Members that meet in many keys need to do so once.
     alike = cells.groupBy("cell").agg(F.sum(F.xxhash64("doc_id") % 1_000_000_007).alias("members"), F.count("*").alias("n"))
     once = alike.groupBy("members", "n").agg(F.min("cell").alias("cell")).select("cell")
-    links = links.unionByName(stored(_search(cells.join(once, "cell"), sets), "more-links"))
-    found = connected_components(links)
+    more = stored(_search(cells.join(once, "cell"), sets), "more-links")
+    # What is known to be connected goes in as links to its smallest member, which settles in few rounds.
+    found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     first = classes.select(*same, F.col("doc_id").alias("node")).join(found, "node", "left").select(
         *same, F.coalesce("component", "node").alias("class_component"))
