@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.llm.decontaminate import best_match
 from pricepanel.llm.selection import rows_with_ids
 from pricepanel.llm.words import blocks, mix, shingle_hashes, split_words, word_hashes
 from pricepanel.session import ensure_workers_import, new_run_dir
@@ -69,28 +70,64 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, number: int, functions:
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def common_passages(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
-    """Stretches of ``own`` shingles, as (first, last), that ``other`` (sorted) holds with a similarity of 3/4 or more."""
-    hit = np.flatnonzero(other[np.minimum(np.searchsorted(other, own), len(other) - 1)] == own)
-    if len(hit) < WIDTH // 2:
+def longer_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each ``width`` neighbouring values, in order."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        hashes = mix(hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:])
+        size += step
+    return hashes
+
+
+def merged(firsts: np.ndarray, lasts: np.ndarray) -> list[tuple[int, int]]:
+    """Overlapping stretches as one; ``firsts`` ascend."""
+    if not len(firsts):
+        return []
+    ends = np.maximum.accumulate(lasts)
+    new = np.flatnonzero(firsts[1:] > ends[:-1]) + 1
+    return list(zip(firsts[np.concatenate([[0], new])].tolist(), ends[np.concatenate([new - 1, [-1]])].tolist()))
+
+
+def ordered_parts(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
+    """Parts of a repetitive stretch that ``other`` holds in the same order: all of it, also with edits, or its verbatim parts."""
+    same = np.flatnonzero(np.isin(longer_runs(own, WIDTH), longer_runs(other, WIDTH)))
+    parts, whole = merged(same, same + WIDTH - 1), [(0, len(own) - 1)]
+    return whole if parts == whole or 7 * best_match(own.tolist(), other.tolist())[0] <= len(own) else parts
+
+
+def common_passages(own: np.ndarray, other: np.ndarray, known: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Stretches of ``own`` shingles, as (first, last), that ``other`` holds with a similarity of 3/4 or more.
+
+    ``known`` are the distinct shingles of ``other``, sorted.
+    """
+    known = np.unique(other) if known is None else known
+    if len(own) < WIDTH or not len(known):
         return []
+    hit = np.flatnonzero(known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own)
     found: list[tuple[int, int]] = []
-    # First stretches with edited words between; where these are too unlike, their unedited parts.
-    for gap in (GAP, 0):
-        breaks = np.flatnonzero(np.diff(hit) > gap + 1)
-        for a, b in zip(np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(hit) - 1]])):
-            first, last, hits = int(hit[a]), int(hit[b]), int(b - a + 1)
-            if last - first + 1 < WIDTH or any(f <= first and last <= e for f, e in found):
-                continue
-            # hits / (both stretches - hits) >= 3/4, both of the same length; few different shingles are a repeated phrase
-            if 7 * hits >= 6 * (last - first + 1) and len(np.unique(own[first:last + 1])) >= WIDTH // 2:
-                found.append((first, last))
+    breaks = np.flatnonzero(np.diff(hit) > GAP + 1) + 1
+    for part in np.split(hit, breaks):
+        if not len(part) or part[-1] - part[0] + 1 < WIDTH:
+            continue
+        # hits / (both stretches - hits) >= 3/4, both of the same length: 7 hits >= 6 lengths.  From each hit, the last one up to which this holds.
+        at = np.arange(len(part))
+        best = np.maximum.accumulate((7 * (at + 1) - 6 * (part + 1))[::-1])[::-1]
+        last = part[np.searchsorted(-best, 6 * part - 7 * at, "right") - 1]
+        long = last - part + 1 >= WIDTH
+        for a, b in merged(part[long], last[long]):
+            hits = own[part[(part >= a) & (part <= b)]]
+            # Shingles that come again and again can be a phrase that the other text holds once.
+            if 7 * len(np.unique(hits)) >= 6 * len(hits):
+                found.append((a, b))
+            else:
+                found.extend((a + c, a + d) for c, d in ordered_parts(own[a:b + 1], other))
     return found
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by cell, the first document of a cell before those compared with it."""
-    first_id, other = None, np.zeros(0, np.uint64)
+    first_id, other, known = None, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     for block in blocks(batches):
         words = split_words(block.column("text"))
         hashes, offsets = shingle_hashes(word_hashes(words, lower=True), words.first, SHINGLE)
@@ -99,9 +136,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, (one, follows) in enumerate(zip(block.column("doc_id").to_pylist(), block.column("follows").to_pylist())):
             own = hashes[offsets[i]:offsets[i + 1]]
             if not follows:
-                first_id, other = one, np.unique(own)
+                first_id, other, known = one, own, np.unique(own)
                 continue
-            spans = common_passages(own, other) if len(other) else []
+            spans = common_passages(own, other, known)
             for a, b in spans:
                 start, end = words.first[i] + a, words.first[i] + b + SHINGLE - 1
                 begin = chars[words.offsets[i]]

@@ -68,6 +68,15 @@ def test_repeated_passage_is_found_and_cut(docs, nothing):
     assert passages.find_passages(nothing).count() == 0
 
 
+def test_repetitive_passages_count_where_their_order_agrees(spark):
+    line, run = words(20, 30), " ".join(["again"] * 60)
+    own = [words(60, 31 + i) for i in range(5)]
+    rows = [(1, f"{own[0]} {line} {line} {line}", "a"), (2, f"{own[1]} {line} {line} {line}", "a"), (3, f"{own[2]} {run}", "a"), (4, f"{run} {own[3]}", "a"),
+            (5, f"{own[4]} {' '.join([words(20, 40)] * 4)}", "a"), (6, f"{words(60, 41)} {words(20, 40)} {words(60, 42)}", "a")]
+    found = passages.find_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id, r.other_id, r.n_words) for r in found} == {(2, 1, 60), (4, 3, 60)}
+
+
 def test_edit_distance_and_leaks(spark, docs):
     def plain(item, text):
         row = [0] * (len(text) + 1)
