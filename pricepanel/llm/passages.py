@@ -1,16 +1,13 @@
 """Passages of 50 words or more that repeat, exactly or nearly, in other documents.
 
-Shingles of five words are hashed by several functions.  For one function, all
-stretches of text with the same smallest hash form a compact window: a node of the
-Cartesian tree over the hashes.  Only nodes as wide as the shortest passage matter,
-and these are the places where the minimum over a sliding stretch of that width
-changes.  Joining the windows of several functions where they overlap gives signatures
-that two documents share if they share a passage.
-
-Each document is compared with the first document of each of its signatures, on full
-texts.  Documents that share a signature but no passage with that first one are searched
-again by signatures of more functions, which only like stretches share.  A repeated
-passage is reported for every document but the one with the smallest doc_id.
+An accepted passage has edits in at most a seventh of its five-word shingles, so some 20
+words in a row are unedited.  Of every 20 words in a row, the run of 12 words with the
+smallest hash is a *seed*.  Two documents that share a passage therefore share a seed.
+
+Each document is compared with the first document of each of its seeds, on full texts.
+Documents that share a seed but no passage with that first one are searched again among
+themselves.  A repeated passage is reported for every document but the one with the
+smallest doc_id.
 
 Results for odd input: null texts and texts below 50 words hold no passages; repetition
 inside one document does not count; rows with the same doc_id count as one document
@@ -33,43 +30,15 @@ from pricepanel.session import ensure_workers_import, new_run_dir
 
 WORDS, SHINGLE = 50, 5
 WIDTH = WORDS - SHINGLE + 1  # shingles in the shortest passage
-# (signatures per stretch, hash functions in each) of the first and second search.
-SEARCHES = ((2, 2), (1, 6))
+# Words in a row that any accepted passage has unedited, and words of a seed among them.  The least is reached by
+# 60 words with two words left out: 8 of 56 shingles differ, and 20 words stand on either side of each gap.
+UNEDITED, SEED = 20, 12
 # An edited word changes five shingles; two neighbours change six.
 GAP = 6
 # Documents compared with the same first document in one task.
 FOLLOWERS = 2_000
 
 
-def stretch_minima(values: np.ndarray, width: int = WIDTH) -> np.ndarray:
-    """The smallest of each ``width`` neighbouring values, from minima up to and from the borders of fixed blocks."""
-    n = len(values)
-    blocked = np.full(-(-n // width) * width, np.iinfo(values.dtype).max, values.dtype)
-    blocked[:n] = values
-    blocked = blocked.reshape(-1, width)
-    forward = np.minimum.accumulate(blocked, axis=1).ravel()
-    backward = np.minimum.accumulate(blocked[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(backward[:n - width + 1], forward[width - 1:n])
-
-
-def signatures(hashes: np.ndarray, offsets: np.ndarray, number: int, functions: int) -> tuple[np.ndarray, np.ndarray]:
-    """All distinct signatures of the texts' stretches, and the text of each."""
-    inside = np.repeat(offsets[1:], np.diff(offsets))[:max(0, len(hashes) - WIDTH + 1)] - np.arange(max(0, len(hashes) - WIDTH + 1)) >= WIDTH
-    places = np.flatnonzero(inside)
-    owner = np.searchsorted(offsets, places, "right") - 1
-    keys, owners = [], []
-    for one in range(number):
-        total = np.zeros(len(places), np.uint64)
-        for i in range(functions if len(places) else 0):
-            seed = np.uint64(0x9E3779B97F4A7C15 * (100 * functions + 10 * one + i + 1) & 0xFFFFFFFFFFFFFFFF)
-            total = total * np.uint64(0xBF58476D1CE4E5B9) + stretch_minima(mix(hashes ^ seed))[places]
-        changed = np.ones(len(total), bool)
-        changed[1:] = (total[1:] != total[:-1]) | (owner[1:] != owner[:-1])
-        keys.append(mix(total[changed] + np.uint64(one)))
-        owners.append(owner[changed])
-    return np.concatenate(keys), np.concatenate(owners)
-
-
 def longer_runs(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of each ``width`` neighbouring values, in order."""
     size = 1
@@ -80,6 +49,22 @@ def longer_runs(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def seeds(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' seeds in order: key, number of the text, and first shingle; one of equal neighbours."""
+    length = UNEDITED - SHINGLE + 1
+    places = np.arange(max(0, len(hashes) - length + 1))
+    owner = np.searchsorted(offsets, places, "right") - 1
+    inside = (places + length <= offsets[owner + 1]) & (np.diff(offsets)[owner] >= WIDTH)
+    places, owner = places[inside], owner[inside]
+    runs, first = longer_runs(hashes, SEED - SHINGLE + 1), places.copy()
+    for step in range(1, UNEDITED - SEED + 1):
+        first = np.where(runs[places + step] < runs[first], places + step, first)
+    keys = runs[first]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+    return keys[new], owner[new], first[new]
+
+
 def merged(firsts: np.ndarray, lasts: np.ndarray) -> list[tuple[int, int]]:
     """Overlapping stretches as one; ``firsts`` ascend."""
     if not len(firsts):
@@ -160,19 +145,19 @@ def find_passages(docs: DataFrame) -> DataFrame:
     work = new_run_dir(spark, "passages")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
 
-    def search(docs: DataFrame, number: int, functions: int) -> tuple[DataFrame, DataFrame]:
-        """Compare documents with the first document of each signature; also returns the texts of all that were compared."""
+    def search(docs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Compare documents with the first document of each seed; also returns the texts of all that were compared."""
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
                 words = split_words(block.column("text"))
-                keys, owner = signatures(*shingle_hashes(word_hashes(words, lower=True), words.first, SHINGLE), number, functions)
+                keys, owner, _ = seeds(*shingle_hashes(word_hashes(words, lower=True), words.first, SHINGLE))
                 yield pa.record_batch({"key": keys.view(np.int64), "doc_id": block.column("doc_id").take(pa.array(owner))})
 
         signed = docs.mapInArrow(sign, "key bigint, doc_id bigint")
         shared = signed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("final")).where("first < final")
         pairs = signed.join(shared.select("key", "first"), "key").where("doc_id > first").select("doc_id", "first").distinct()
-        pairs.write.parquet(f"{work}/pairs-{functions}")
-        pairs = spark.read.parquet(f"{work}/pairs-{functions}")
+        pairs.write.parquet(f"{work}/pairs-{name}")
+        pairs = spark.read.parquet(f"{work}/pairs-{name}")
         parts = pairs.groupBy("first").agg(F.ceil(F.count("*") / FOLLOWERS).cast("int").alias("parts"))
         followers = pairs.join(parts, "first").select(
             F.concat_ws(".", "first", F.pmod(F.xxhash64("doc_id"), "parts")).alias("cell"), "doc_id", F.lit(True).alias("follows"))
@@ -180,17 +165,17 @@ def find_passages(docs: DataFrame) -> DataFrame:
             F.concat_ws(".", "doc_id", "part").alias("cell"), "doc_id", F.lit(False).alias("follows"))
         # Only texts with a possible partner are shuffled to the cells.
         involved = pairs.select("doc_id").unionByName(pairs.select(F.col("first").alias("doc_id")))
-        rows_with_ids(docs, involved).write.parquet(f"{work}/texts-{functions}")
-        texts = spark.read.parquet(f"{work}/texts-{functions}")
+        rows_with_ids(docs, involved).write.parquet(f"{work}/texts-{name}")
+        texts = spark.read.parquet(f"{work}/texts-{name}")
         cells = followers.unionByName(firsts).join(texts, "doc_id").select("cell", "follows", "doc_id", "text")
         compared = cells.repartition("cell").sortWithinPartitions("cell", "follows").mapInArrow(
             _compare, "doc_id bigint, other_id bigint, start bigint, end bigint, n_words bigint")
-        compared.write.parquet(f"{work}/compared-{functions}")
-        return texts, spark.read.parquet(f"{work}/compared-{functions}")
+        compared.write.parquet(f"{work}/compared-{name}")
+        return texts, spark.read.parquet(f"{work}/compared-{name}")
 
-    texts, found = search(docs, *SEARCHES[0])
+    texts, found = search(docs, "first")
     # Documents that share nothing with a first document may still share it with one another.
-    _, more = search(rows_with_ids(texts, found.where("n_words = 0")), *SEARCHES[1])
+    _, more = search(rows_with_ids(texts, found.where("n_words = 0")), "second")
     return found.unionByName(more).where("n_words > 0").distinct()
 
 

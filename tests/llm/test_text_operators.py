@@ -68,6 +68,24 @@ def test_repeated_passage_is_found_and_cut(docs, nothing):
     assert passages.find_passages(nothing).count() == 0
 
 
+def test_like_passages_always_share_a_seed():
+    pick, missed, like = random.Random(8), 0, 0
+    for trial in range(1500):
+        passage = words(pick.choice([50, 51, 60, 90]), 1000 + trial).split()
+        edited = list(passage)
+        for _ in range(pick.randint(1, 3)):
+            at = pick.randrange(len(edited))
+            edited[at:at + 1] = pick.choice([["edit"], [], [edited[at], "more"]])
+        texts = [" ".join([words(30, 5000 + 2 * trial + i), *part, words(30, 9000 + 2 * trial + i)]) for i, part in enumerate((passage, edited))]
+        split = passages.split_words(pa.array(texts))
+        hashes, offsets = passages.shingle_hashes(passages.word_hashes(split, lower=True), split.first, 5)
+        keys, owner, _ = passages.seeds(hashes, offsets)
+        if passages.common_passages(hashes[offsets[1]:], hashes[:offsets[1]]):
+            like += 1
+            missed += not set(keys[owner == 0]) & set(keys[owner == 1])
+    assert like > 500 and missed == 0
+
+
 def test_repetitive_passages_count_where_their_order_agrees(spark):
     line, run = words(20, 30), " ".join(["again"] * 60)
     own = [words(60, 31 + i) for i in range(5)]
