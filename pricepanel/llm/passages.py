@@ -5,8 +5,9 @@ words in a row are unedited.  Of every 20 words in a row, the run of 12 words wi
 smallest hash is a *seed*.  Two documents that share a passage therefore share a seed.
 
 Each document is compared with the first document of each of its seeds, on full texts.
-Documents that share a seed but no passage with that first one are searched again among
-themselves.  A repeated passage is reported for every document but the one with the
+Where a shared seed lies in no common passage, all later documents with this seed meet:
+the texts around the seed show which of them share a passage, and these are compared
+too.  So a passage is found whatever other variants of it come before.  A repeated passage is reported for every document but the one with the
 smallest doc_id.
 
 Results for odd input: null texts and texts below 50 words hold no passages; repetition
@@ -37,6 +38,10 @@ UNEDITED, SEED = 20, 12
 GAP = 6
 # Documents compared with the same first document in one task.
 FOLLOWERS = 2_000
+# Shingles on either side of a seed that decide whether two documents share a passage there.
+AROUND = 2 * WIDTH
+# Texts around one seed that meet in one task; more are dealt to blocks that meet in pairs.
+MEMBERS = 10_000
 
 
 def longer_runs(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -110,28 +115,117 @@ def common_passages(own: np.ndarray, other: np.ndarray, known: np.ndarray | None
     return found
 
 
+def _text_seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles and their offsets, then keys and first shingles of seeds and their offsets."""
+    words = split_words(texts)
+    hashes, offsets = shingle_hashes(word_hashes(words, lower=True), words.first, SHINGLE)
+    keys, owner, first = seeds(hashes, offsets)
+    return hashes, offsets, keys, first, np.searchsorted(owner, np.arange(len(texts) + 1))
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        _, _, keys, _, at = _text_seeds(block.column("text"))
+        yield pa.record_batch({"key": keys.view(np.int64), "doc_id": block.column("doc_id").take(pa.array(np.repeat(np.arange(block.num_rows), np.diff(at))))})
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by cell, the first document of a cell before those compared with it."""
-    first_id, other, known = None, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    """Rows come sorted by cell, the first document of a cell before those compared with it.
+
+    ``open`` lists the seeds that both have, but in no common passage.
+    """
+    cell, first_id, other, known, known_seeds = None, None, np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     for block in blocks(batches):
         words = split_words(block.column("text"))
-        hashes, offsets = shingle_hashes(word_hashes(words, lower=True), words.first, SHINGLE)
+        hashes, offsets, keys, places, at = _text_seeds(block.column("text"))
         chars = np.concatenate([[0], np.cumsum((words.raw & 0xC0) != 0x80)])
-        rows = []
-        for i, (one, follows) in enumerate(zip(block.column("doc_id").to_pylist(), block.column("follows").to_pylist())):
-            own = hashes[offsets[i]:offsets[i + 1]]
+        rows, unsettled = [], []
+        for i, (name, one, follows) in enumerate(zip(*(block.column(c).to_pylist() for c in ("cell", "doc_id", "follows")))):
+            own, own_seeds = hashes[offsets[i]:offsets[i + 1]], keys[at[i]:at[i + 1]]
             if not follows:
-                first_id, other, known = one, own, np.unique(own)
+                # several texts of the first document count as one
+                other, known_seeds = (np.concatenate([other, own]), np.concatenate([known_seeds, own_seeds])) if name == cell else (own, own_seeds)
+                cell, first_id, known = name, one, np.unique(other)
                 continue
-            spans = common_passages(own, other, known)
+            spans, begin = common_passages(own, other, known), chars[words.offsets[i]]
+            left = np.isin(own_seeds, known_seeds)
+            place = places[at[i]:at[i + 1]] - offsets[i]
             for a, b in spans:
                 start, end = words.first[i] + a, words.first[i] + b + SHINGLE - 1
-                begin = chars[words.offsets[i]]
                 rows.append((one, first_id, chars[words.starts[start]] - begin, chars[words.ends[end]] - begin, end - start + 1))
-            if not spans:
+                left &= (place < a) | (place + SEED - SHINGLE > b)
+            if left.any():
                 rows.append((one, first_id, 0, 0, 0))
+            unsettled += [[]] * (len(rows) - len(unsettled))
+            if left.any():
+                unsettled[-1] = np.unique(own_seeds[left]).view(np.int64)
         table = np.array(rows, np.int64).reshape(-1, 5)
-        yield pa.record_batch([pa.array(table[:, c]) for c in range(5)], ["doc_id", "other_id", "start", "end", "n_words"])
+        yield pa.record_batch([*(pa.array(table[:, c]) for c in range(5)), pa.array(unsettled, pa.list_(pa.int64()))],
+                              ["doc_id", "other_id", "start", "end", "n_words", "open"])
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles around each wanted seed of a text."""
+    for block in blocks(batches):
+        hashes, offsets, keys, places, at = _text_seeds(block.column("text"))
+        rows = []
+        for i, (one, wanted) in enumerate(zip(block.column("doc_id").to_pylist(), block.column("wanted").to_pylist())):
+            for n in at[i] + np.flatnonzero(np.isin(keys[at[i]:at[i + 1]].view(np.int64), wanted)):
+                around = hashes[max(offsets[i], places[n] - AROUND):min(offsets[i + 1], places[n] + SEED - SHINGLE + 1 + AROUND)]
+                rows.append((int(keys[n:n + 1].view(np.int64)[0]), one, (around >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+        key, doc, around = zip(*rows) if rows else ((), (), ())
+        yield pa.record_batch([pa.array(key, pa.int64()), pa.array(doc, pa.int64()), pa.array(around, pa.list_(pa.int32()))], ["key", "doc_id", "around"])
+
+
+def partners(ids: list[int], texts: list[np.ndarray]) -> list[tuple[int, int]]:
+    """For each text that shares a passage with one of a smaller id, both ids; ``ids`` ascend."""
+    sizes = np.array([len(t) for t in texts])
+    at, owner = np.concatenate([[0], np.cumsum(sizes)]), np.repeat(np.arange(len(ids)), sizes)
+    _, number = np.unique(np.concatenate(texts), return_inverse=True)
+    order = np.argsort(number, kind="stable")
+    holders, starts = owner[order], np.concatenate([[0], np.cumsum(np.bincount(number))])
+    earliest, least, found = holders[starts[:-1]], 6 * WIDTH // 7, []
+    for i in range(1, len(ids)):
+        own = number[at[i]:at[i + 1]]
+        before = earliest[own]
+        before = before[before < i]
+        if len(before) < least:  # too little even of all earlier texts together
+            continue
+        likely = int(np.bincount(before).argmax())
+        if ids[likely] < ids[i] and common_passages(texts[i], texts[likely]):
+            found.append((ids[i], ids[likely]))
+            continue
+        shared = np.zeros(len(ids), np.int64)
+        for shingle, times in zip(*np.unique(own, return_counts=True)):
+            shared[np.unique(holders[starts[shingle]:starts[shingle + 1]])] += times
+        for j in np.argsort(-shared[:i], kind="stable"):
+            if shared[j] < least:
+                break
+            if ids[j] < ids[i] and common_passages(texts[i], texts[j]):
+                found.append((ids[i], ids[j]))
+                break
+    return found
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by cell and doc_id; a cell can go on in the next batch."""
+    cell, ids, texts = None, [], []
+
+    def done() -> pa.RecordBatch:
+        table = np.array(partners(ids, texts) if len(ids) > 1 else [], np.int64).reshape(-1, 2)
+        return pa.record_batch({"doc_id": pa.array(table[:, 0]), "first": pa.array(table[:, 1])})
+
+    for batch in batches:
+        lists = batch.column("around")
+        values, offsets = lists.values.to_numpy().view(np.uint32).astype(np.uint64), lists.offsets.to_numpy()
+        for i, (name, one) in enumerate(zip(batch.column("cell").to_pylist(), batch.column("doc_id").to_pylist())):
+            if name != cell:
+                if len(ids) > 1:
+                    yield done()
+                cell, ids, texts = name, [], []
+            ids.append(one)
+            texts.append(values[offsets[i]:offsets[i + 1]])
+    yield done()
 
 
 def find_passages(docs: DataFrame) -> DataFrame:
@@ -145,38 +239,41 @@ def find_passages(docs: DataFrame) -> DataFrame:
     work = new_run_dir(spark, "passages")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
 
-    def search(docs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """Compare documents with the first document of each seed; also returns the texts of all that were compared."""
-        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(batches):
-                words = split_words(block.column("text"))
-                keys, owner, _ = seeds(*shingle_hashes(word_hashes(words, lower=True), words.first, SHINGLE))
-                yield pa.record_batch({"key": keys.view(np.int64), "doc_id": block.column("doc_id").take(pa.array(owner))})
-
-        signed = docs.mapInArrow(sign, "key bigint, doc_id bigint")
-        shared = signed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("final")).where("first < final")
-        pairs = signed.join(shared.select("key", "first"), "key").where("doc_id > first").select("doc_id", "first").distinct()
-        pairs.write.parquet(f"{work}/pairs-{name}")
-        pairs = spark.read.parquet(f"{work}/pairs-{name}")
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    def compare(docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+        """Common passages of each pair (doc_id, first) on full texts."""
         parts = pairs.groupBy("first").agg(F.ceil(F.count("*") / FOLLOWERS).cast("int").alias("parts"))
         followers = pairs.join(parts, "first").select(
             F.concat_ws(".", "first", F.pmod(F.xxhash64("doc_id"), "parts")).alias("cell"), "doc_id", F.lit(True).alias("follows"))
         firsts = parts.select(F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("first").alias("doc_id")).select(
             F.concat_ws(".", "doc_id", "part").alias("cell"), "doc_id", F.lit(False).alias("follows"))
-        # Only texts with a possible partner are shuffled to the cells.
-        involved = pairs.select("doc_id").unionByName(pairs.select(F.col("first").alias("doc_id")))
-        rows_with_ids(docs, involved).write.parquet(f"{work}/texts-{name}")
-        texts = spark.read.parquet(f"{work}/texts-{name}")
-        cells = followers.unionByName(firsts).join(texts, "doc_id").select("cell", "follows", "doc_id", "text")
-        compared = cells.repartition("cell").sortWithinPartitions("cell", "follows").mapInArrow(
-            _compare, "doc_id bigint, other_id bigint, start bigint, end bigint, n_words bigint")
-        compared.write.parquet(f"{work}/compared-{name}")
-        return texts, spark.read.parquet(f"{work}/compared-{name}")
-
-    texts, found = search(docs, "first")
-    # Documents that share nothing with a first document may still share it with one another.
-    _, more = search(rows_with_ids(texts, found.where("n_words = 0")), "second")
-    return found.unionByName(more).where("n_words > 0").distinct()
+        cells = followers.unionByName(firsts).join(docs, "doc_id").select("cell", "follows", "doc_id", "text")
+        return stored(cells.repartition("cell").sortWithinPartitions("cell", "follows").mapInArrow(
+            _compare, "doc_id bigint, other_id bigint, start bigint, end bigint, n_words bigint, open array<bigint>"), name)
+
+    signed = docs.mapInArrow(_sign, "key bigint, doc_id bigint")
+    shared = signed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("final")).where("first < final")
+    keyed = stored(signed.join(shared.select("key", "first"), "key"), "seeds")
+    pairs = stored(keyed.where("doc_id > first").select("doc_id", "first").distinct(), "pairs")
+    # Only texts with a possible partner are shuffled.
+    texts = stored(rows_with_ids(docs, keyed), "texts")
+    found = compare(texts, pairs, "compared")
+
+    # Seeds outside the passages shared with their first document: the later documents meet.
+    unsettled = found.select(F.explode("open").alias("key")).distinct()
+    later = keyed.where("doc_id > first").join(unsettled, "key").select("key", "doc_id").distinct()
+    several = later.groupBy("key").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("parts"), F.count("*").alias("n")).where("n > 1").select("key", "parts")
+    wanted = later.join(several, "key").groupBy("doc_id").agg(F.collect_set("key").alias("wanted"))
+    around = texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_surroundings, "key bigint, doc_id bigint, around array<int>")
+    part = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
+    meetings = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.concat_ws(".", "key", F.least(p, part), F.greatest(p, part)))
+    cells = around.join(several, "key").select(F.explode(meetings).alias("cell"), "doc_id", "around")
+    more = stored(cells.repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(_meet, "doc_id bigint, first bigint").distinct(), "more-pairs")
+    more = compare(texts, more.join(pairs, ["doc_id", "first"], "left_anti"), "more-compared")
+    return found.unionByName(more).where("n_words > 0").drop("open").distinct()
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -86,6 +86,15 @@ def test_like_passages_always_share_a_seed():
     assert like > 500 and missed == 0
 
 
+def test_passage_behind_many_variants_is_found(spark):
+    """Two late documents share 60 words; earlier ones hold variants that are too unlike."""
+    base = words(60, 50).split()
+    variants = [[f"edit{n}" if i in (5 + n % 9, 18 + n % 7, 31 + n % 9, 45 + n % 8) else w for i, w in enumerate(base)] for n in range(40)]
+    rows = [(n, " ".join([words(40, 100 + n), *text, words(40, 200 + n)]), "a") for n, text in enumerate([*variants, base, base])]
+    found = {(r.doc_id, r.other_id): r.n_words for r in passages.find_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found.get((41, 40)) == 60
+
+
 def test_repetitive_passages_count_where_their_order_agrees(spark):
     line, run = words(20, 30), " ".join(["again"] * 60)
     own = [words(60, 31 + i) for i in range(5)]
