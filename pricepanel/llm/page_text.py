@@ -4,7 +4,8 @@ For every block of the page's tree, density is characters per tag, lowered by th
 share of link text.  The block whose children's densities sum up highest holds the
 article.  Blocks around it that are no less dense than any block on the way up to the
 page's body belong to it too.  Parts that are no article by their kind (menus, forms,
-adverts, comments and so on) count as empty.
+adverts, comments and so on) count as empty, unless they hold the page's only article or
+nearly all its text, as a form or a wrapper named after its sidebar can.
 
 Results for odd input: a null or empty page has an empty text; text without any tag is
 one block; unclosed, crossing and stray tags are closed or ignored as browsers do in
@@ -42,8 +43,8 @@ _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "
 class Block:
     """A block element: its place in the tree, and what stands in it, in order."""
 
-    def __init__(self, tag: str, parent: Block | None, empty: bool):
-        self.tag, self.parent, self.empty = tag, parent, empty
+    def __init__(self, tag: str, parent: Block | None, aside: bool):
+        self.tag, self.parent, self.aside, self.empty = tag, parent, aside, False
         self.content: list[str | Block] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
@@ -56,7 +57,7 @@ def parse(page: str) -> Block:
     at, links = 0, 0
 
     def text(until: int) -> None:
-        if until > at and not stack[-1][1].empty:
+        if until > at:
             block, piece = stack[-1][1], html.unescape(page[at:until])
             block.content.append(piece)
             size = len("".join(piece.split()))
@@ -102,15 +103,16 @@ def parse(page: str) -> Block:
             continue
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])) if found[3] else ""
         inside = any(name in ("article", "main") for name, _ in stack)
-        empty = block.empty or tag in _NO_TEXT or tag == "header" and not inside or bool(names and tag not in ("article", "main") and _NO_TEXT_NAMES.search(names))
-        if tag in _BLOCK or empty and not block.empty:
-            own = Block(tag, block, empty)
+        aside = tag in _NO_TEXT or tag == "header" and not inside or bool(names and tag not in ("article", "main") and _NO_TEXT_NAMES.search(names))
+        if tag in _BLOCK or aside:
+            own = Block(tag, block, aside)
             block.content.append(own)
             stack.append((tag, own))
         else:
             stack.append((tag, block))
         links += tag == "a"
     text(len(page))
+    _empty_asides(root)
     return root
 
 
@@ -122,6 +124,31 @@ def _in_order(root: Block) -> list[Block]:
     return found
 
 
+def _empty_asides(root: Block) -> None:
+    """Mark the parts that are no article by their kind, and all in them, as empty.
+
+    While that leaves no article element of those on the page, or under a tenth of the
+    text outside links where there is none, the outermost part with most of it stays.
+    """
+    all_blocks = _in_order(root)
+    articles = any(b.tag in ("article", "main") for b in all_blocks)
+    held = {b: (b.tag in ("article", "main"), b.chars - b.link_chars) for b in all_blocks}
+    for b in reversed(all_blocks):
+        if b.parent:
+            held[b.parent] = held[b.parent][0] or held[b][0], held[b.parent][1] + held[b][1]
+    while True:
+        kept, outermost = 0, []
+        for b in all_blocks:
+            b.empty = b.aside or bool(b.parent and b.parent.empty)
+            if not b.empty:
+                kept += b.tag in ("article", "main") if articles else 10 * (b.chars - b.link_chars)
+            elif not b.parent.empty:
+                outermost.append(b)
+        if not outermost or kept >= (1 if articles else held[root][1]):
+            return
+        max(outermost, key=held.get).aside = False
+
+
 def main_block(root: Block) -> Block:
     """The block that holds the article."""
     all_blocks = _in_order(root)

@@ -189,6 +189,14 @@ def test_page_text():
     assert page_text.extract(None) == page_text.extract("") == "" and page_text.extract("just text") == "just text"
 
 
+def test_wrappers_named_like_page_furniture_keep_the_article():
+    text = "<p>" + words(60, 60) + "</p>"
+    comments = "<div class=comments><p>" + words(20, 61) + "</p></div>"
+    for wrapper in ("<form id=aspnetForm>{}</form>", "<div class='has-sidebar'>{}</div>", "<div class=no-comments>{}</div>"):
+        for inner in (f"<article>{text}</article>{comments}", f"<div>{text}</div>{comments}"):
+            assert page_text.extract("<body><nav><a href=x>Menu</a></nav>" + wrapper.format(inner) + "<footer>End</footer></body>") == words(60, 60)
+
+
 def test_line_quality(spark, docs, nothing):
     good = [(i, "\n".join(words(12, 10 * i + k) for k in range(3))) for i in range(60)]
     bad = [(100 + i, re.sub(r"(\w)\b", r"\1$$$", text)) for i, text in good]
