@@ -15,13 +15,21 @@ from pricepanel.session import new_run_dir
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the base rules and read like those labelled good."""
+    """Documents that pass the base rules and read like those labelled good.
+
+    A document without doc_id gets one made from its text, above 2^62, so that later stages can tell it apart.
+    """
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", made))
     trusted = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
     return target_likelihood.keep(docs, trusted)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near copies."""
+    """One document, that with the smallest doc_id, of each group of near copies, and one row of each doc_id."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    one_each = rows_with_ids(docs, repeated).groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    docs = rows_with_ids(docs, repeated, "left_anti").unionByName(one_each)
     others = ngram_join.link_components(docs).where("component_id <> doc_id")
     return rows_with_ids(docs, others, "left_anti")
 
