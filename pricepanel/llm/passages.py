@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pricepanel.llm.decontaminate import best_match
 from pricepanel.llm.selection import rows_with_ids
 from pricepanel.llm.words import blocks, mix, shingle_hashes, split_words, word_hashes
-from pricepanel.session import ensure_workers_import, new_run_dir
+from pricepanel.session import ensure_workers_import, new_run_dir, shuffle_partitions
 
 WORDS, SHINGLE = 50, 5
 WIDTH = WORDS - SHINGLE + 1  # shingles in the shortest passage
@@ -86,6 +86,21 @@ def ordered_parts(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
     return whole if parts == whole or 7 * best_match(own.tolist(), other.tolist())[0] <= len(own) else parts
 
 
+def like_stretches(hit: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches, as (first, last), in which the shingles at the places ``hit`` make a similarity of 3/4 or more."""
+    found: list[tuple[int, int]] = []
+    for part in np.split(hit, np.flatnonzero(np.diff(hit) > GAP + 1) + 1):
+        if not len(part) or part[-1] - part[0] + 1 < WIDTH:
+            continue
+        # hits / (both stretches - hits) >= 3/4, both of the same length: 7 hits >= 6 lengths.  From each hit, the last one up to which this holds.
+        at = np.arange(len(part))
+        best = np.maximum.accumulate((7 * (at + 1) - 6 * (part + 1))[::-1])[::-1]
+        last = part[np.searchsorted(-best, 6 * part - 7 * at, "right") - 1]
+        long = last - part + 1 >= WIDTH
+        found += merged(part[long], last[long])
+    return found
+
+
 def common_passages(own: np.ndarray, other: np.ndarray, known: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Stretches of ``own`` shingles, as (first, last), that ``other`` holds with a similarity of 3/4 or more.
 
@@ -96,22 +111,13 @@ def common_passages(own: np.ndarray, other: np.ndarray, known: np.ndarray | None
         return []
     hit = np.flatnonzero(known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own)
     found: list[tuple[int, int]] = []
-    breaks = np.flatnonzero(np.diff(hit) > GAP + 1) + 1
-    for part in np.split(hit, breaks):
-        if not len(part) or part[-1] - part[0] + 1 < WIDTH:
-            continue
-        # hits / (both stretches - hits) >= 3/4, both of the same length: 7 hits >= 6 lengths.  From each hit, the last one up to which this holds.
-        at = np.arange(len(part))
-        best = np.maximum.accumulate((7 * (at + 1) - 6 * (part + 1))[::-1])[::-1]
-        last = part[np.searchsorted(-best, 6 * part - 7 * at, "right") - 1]
-        long = last - part + 1 >= WIDTH
-        for a, b in merged(part[long], last[long]):
-            hits = own[part[(part >= a) & (part <= b)]]
-            # Shingles that come again and again can be a phrase that the other text holds once.
-            if 7 * len(np.unique(hits)) >= 6 * len(hits):
-                found.append((a, b))
-            else:
-                found.extend((a + c, a + d) for c, d in ordered_parts(own[a:b + 1], other))
+    for a, b in like_stretches(hit):
+        hits = own[hit[(hit >= a) & (hit <= b)]]
+        # Shingles that come again and again can be a phrase that the other text holds once.
+        if 7 * len(np.unique(hits)) >= 6 * len(hits):
+            found.append((a, b))
+        else:
+            found.extend((a + c, a + d) for c, d in ordered_parts(own[a:b + 1], other))
     return found
 
 
@@ -188,9 +194,10 @@ def partners(ids: list[int], texts: list[np.ndarray]) -> list[tuple[int, int]]:
     for i in range(1, len(ids)):
         own = number[at[i]:at[i + 1]]
         before = earliest[own]
-        before = before[before < i]
-        if len(before) < least:  # too little even of all earlier texts together
+        hit = np.flatnonzero(before < i)
+        if len(hit) < least or not like_stretches(hit):  # too little even of all earlier texts together
             continue
+        before = before[hit]
         likely = int(np.bincount(before).argmax())
         if ids[likely] < ids[i] and common_passages(texts[i], texts[likely]):
             found.append((ids[i], ids[likely]))
@@ -271,7 +278,7 @@ def find_passages(docs: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.concat_ws(".", "key", F.least(p, part), F.greatest(p, part)))
     cells = around.join(several, "key").select(F.explode(meetings).alias("cell"), "doc_id", "around")
-    more = stored(cells.repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(_meet, "doc_id bigint, first bigint").distinct(), "more-pairs")
+    more = stored(cells.repartition(shuffle_partitions(spark), "cell").sortWithinPartitions("cell", "doc_id").mapInArrow(_meet, "doc_id bigint, first bigint").distinct(), "more-pairs")
     more = compare(texts, more.join(pairs, ["doc_id", "first"], "left_anti"), "more-compared")
     return found.unionByName(more).where("n_words > 0").drop("open").distinct()
 
