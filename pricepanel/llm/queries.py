@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm import (
     decontaminate, languages, ngram_join, page_text, passages, quality_lines, source_mix, target_likelihood, token_counts,
+    token_files,
 )
+from pricepanel.session import new_run_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +73,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.page_texts(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of every document to files and report from them where each document lies."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    out = new_run_dir(spark, "tokens")
+    token_files.write_tokens(_documents(spark, folder), path, out, end_id=1)
+    return token_files.checksums(token_files.read_tokens(spark, out)).withColumnRenamed("key", "doc_id")
