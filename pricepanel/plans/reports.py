@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators import (
-    audits, changes, cleaning, contracts, describe, power, ranktests, regression, reshape, resampling,
+    audits, changes, cleaning, contracts, describe, dynamics, power, ranktests, regression, reshape, resampling,
 )
 from pricepanel.plans.panel import Panel
 from pricepanel.session import ensure_workers_import, persist_for_plan
@@ -190,6 +190,31 @@ def state_month_margin_trend(spark: SparkSession, folder: str) -> DataFrame:
     return audits.state_month_trend(_panel(spark, folder).wide)
 
 
+def convergence_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Do wholesale prices converge across states over time?"""
+    return dynamics.convergence_trend(describe.cross_state_dispersion(_panel(spark, folder).wide))
+
+
+def shock_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Does price dispersion between states widen around supply shocks?"""
+    return dynamics.shock_event_study(_panel(spark, folder).wide)
+
+
+def price_pass_through(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of a wholesale price rise, and of a fall, reaches consumers?"""
+    return dynamics.price_pass_through(_panel(spark, folder).wide)
+
+
+def markup_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """When did a state's retail markup shift to another level?"""
+    return dynamics.markup_breaks(audits.state_month_trend(_panel(spark, folder).wide))
+
+
+def premium_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which commodities drive a state's markup premium?"""
+    return dynamics.premium_drivers(_panel(spark, folder).wide)
+
+
 def commodity_state_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return audits.coverage(_panel(spark, folder).wide)
 
