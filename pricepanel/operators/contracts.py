@@ -205,6 +205,8 @@ RAW_SCHEMA = [
     ("commodity", "string"), ("price", "string"), ("unit", "string"), ("note", "string"),
     ("source_dataset_id", "bigint"), ("source_file_sha256", "string"), ("ingested_at", "timestamp"),
 ]
+WIDE_SCHEMA = [("state", "string"), ("commodity", "string"), ("date", "date"), ("retail_price", "double"), ("wholesale_price", "double"),
+               ("margin_pct", "double")]
 
 
 def schema_conformance(df: DataFrame, declared: list[tuple[str, str]] = RAW_SCHEMA) -> DataFrame:

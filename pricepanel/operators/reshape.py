@@ -16,19 +16,19 @@ def margin_expr(retail: Column, wholesale: Column) -> Column:
     return F.try_divide(retail - wholesale, wholesale)
 
 
-def pivot_wide(long_df: DataFrame, value: str = "price_normalized") -> DataFrame:
-    """One row per (state, commodity, date) with at least one non-NULL price.
+def pivot_wide(long_df: DataFrame, value: str = "price_normalized", keep_unpriced: bool = False) -> DataFrame:
+    """One row per (state, commodity, date) with at least one non-NULL price, or per key if ``keep_unpriced``.
 
     Conditional aggregates instead of ``pivot`` keep it to one grouping; when
     the long table is already hash-partitioned on the wide key (as
     ``clean_long`` leaves it) the grouping needs no shuffle.
     """
     v = F.col(value)
-    present = long_df.where(v.isNotNull())
+    present = long_df if keep_unpriced else long_df.where(v.isNotNull())
     wide = present.groupBy(*WIDE_KEY).agg(
         F.max(F.when(F.col("market") == "Retail", v)).alias("retail_price"),
         F.max(F.when(F.col("market") == "Wholesale", v)).alias("wholesale_price"))
-    return _with_margin(wide)
+    return wide.withColumn("margin_pct", margin_expr(F.col("retail_price"), F.col("wholesale_price")))
 
 
 def first_prices(typed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricepanel.operators import quantiles
 from pricepanel.operators.joins import broadcast_if_small
 
 MEASURES = ["retail_price", "wholesale_price", "margin_pct"]
@@ -17,18 +18,15 @@ DIMENSION_KEYS = {"dim_date": "date", "dim_state": "state_id", "dim_commodity":
 VIEW_COLUMNS = ["date", "year", "month", "year_month", "state", "commodity", *MEASURES]
 
 
-def _numbered(names: DataFrame, name: str, id_col: str) -> DataFrame:
-    # A dimension is a small distinct list; numbering it in one ordered window is cheap.
-    w = Window.orderBy(F.col(name).asc())
-    return names.withColumn(id_col, F.row_number().over(w).cast("long")).select(id_col, name)
-
-
 def dim_state(wide: DataFrame) -> DataFrame:
-    return _numbered(wide.select("state").distinct(), "state", "state_id")
+    """States grow with the data, so they are numbered range by range."""
+    return quantiles.global_position(wide.select("state").distinct(), ["state"], "state_id").select("state_id", "state")
 
 
 def dim_commodity(wide: DataFrame) -> DataFrame:
-    return _numbered(wide.select("commodity").distinct(), "commodity", "commodity_id")
+    """Commodities are a short list, numbered in one ordered window."""
+    names = wide.select("commodity").distinct()
+    return names.select(F.row_number().over(Window.orderBy("commodity")).cast("long").alias("commodity_id"), "commodity")
 
 
 def with_calendar(df: DataFrame) -> DataFrame:

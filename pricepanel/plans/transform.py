@@ -8,6 +8,7 @@ job's outputs: stage tables, post-hoc CSV exports and JSON documents.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricepanel.functions.text import slug
-from pricepanel.operators import audits, changes, contracts, describe, power, ranktests, regression, resampling
+from pricepanel.operators import audits, changes, cleaning, contracts, describe, power, ranktests, regression, resampling
 from pricepanel.plans.panel import Panel
 from pricepanel.session import new_run_dir, persist_for_plan
-from pricepanel.sources import lineage_log, stages, tables
+from pricepanel.sources import archives, lineage_log, stages, tables
+from pricepanel.sources.panel_store import PanelStore
 
 # Commodities whose price changes are tested against all others.
 INTERVENED_COMMODITIES = ["Onion (Red)"]
@@ -33,7 +35,7 @@ def quality_report(long_df: DataFrame, wide: DataFrame) -> DataFrame:
 
 
 def run_transform(spark: SparkSession, raw: DataFrame, registry: DataFrame, out_dir: str,
-                  job_name: str = "clean_prices", fail_after_long: bool = False) -> DataFrame:
+                  job_name: str = "clean_prices", fail_after_long: bool = False, log_path: str | None = None) -> DataFrame:
     """Raw -> long and wide stage tables under ``out_dir``; returns the published wide table.
 
     ``fail_after_long`` stops the job after the long table is written (used to
@@ -41,7 +43,6 @@ def run_transform(spark: SparkSession, raw: DataFrame, registry: DataFrame, out_
     contracts.require_schema(raw)
     panel = Panel(raw, registry)
     long_df, wide = panel.long, panel.wide
-    log = f"{out_dir}/run_log"
 
     def write() -> None:
         contracts.raise_on_failures(contracts.validate_long(long_df, registry), "long")
@@ -57,8 +58,7 @@ def run_transform(spark: SparkSession, raw: DataFrame, registry: DataFrame, out_
         stages.point(spark, f"{out_dir}/prices_wide", f"{out_dir}/prices_wide.staged", wide_version)
         quality_report(long_df, wide).coalesce(1).write.mode("overwrite").json(f"{out_dir}/quality_report")
 
-    lineage_log.audited(spark, log, job_name, inputs={"raw_prices": raw},
-                        outputs={"prices_long": long_df, "prices_wide": wide}, action=write)
+    lineage_log.audited(spark, job_name, {"raw_prices": raw}, {"prices_long": long_df, "prices_wide": wide}, write, log_path)
     return stages.read_published(spark, f"{out_dir}/prices_wide")
 
 
@@ -78,17 +78,15 @@ def audited_write(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Write the wide table as job clean_prices and return the two run events it appended."""
     out = out_dir or new_run_dir(spark, "audited")
     panel = Panel.from_folder(spark, folder)
-    log = f"{out}/run_log"
-    run_id = lineage_log.audited(spark, log, "clean_prices", inputs={"raw_prices": panel.raw},
-                                 outputs={"prices_long": panel.long, "prices_wide": panel.wide},
-                                 action=lambda: stages.publish(panel.wide, f"{out}/prices_wide"))
-    return lineage_log.read_events(spark, log).where(F.col("run_id") == run_id)
+    run_id = lineage_log.audited(spark, "clean_prices", {"raw_prices": panel.raw}, {"prices_long": panel.long, "prices_wide": panel.wide},
+                                 lambda: stages.publish(panel.wide, f"{out}/prices_wide"))
+    return lineage_log.read_events(spark).where(F.col("run_id") == run_id)
 
 
 def export_posthoc_csv(pairs: DataFrame, out_dir: str) -> DataFrame:
     """One CSV folder per commodity (``posthoc_<slug>``), header included; returns the rows read back."""
     spark, columns = pairs.sparkSession, ["commodity", "state_a", "state_b", "median_diff", "U_statistic", "p_value", "p_value_bh", "significant_bh"]
-    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    exact = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     pairs = persist_for_plan(pairs.withColumn("slug", slug("commodity")))
     paths = []
     for row in pairs.select("slug").distinct().orderBy("slug").collect():  # one per commodity
@@ -165,36 +163,38 @@ def results_document(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 def json_report_io(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the manifest, quality report and results documents as JSON; read the results back."""
-    from pricepanel.sources import archives as arch
     out = out_dir or new_run_dir(spark, "reports")
     p = Panel.from_folder(spark, folder)
-    arch.ingest_manifest(tables.read_table(spark, folder, "source_archives"), p.registry) \
+    archives.ingest_manifest(tables.read_table(spark, folder, "source_archives"), p.registry) \
         .coalesce(1).write.mode("overwrite").json(f"{out}/manifest")
     quality_report(p.long, p.wide).coalesce(1).write.mode("overwrite").json(f"{out}/quality_report")
     return write_results(p, out)
 
 
-def refresh(spark: SparkSession, raw: DataFrame, new_rows: DataFrame, registry: DataFrame,
-            out_dir: str) -> DataFrame:
-    """Merge newly delivered rows after the landed ones and republish long and wide.
+def refreshed_panel(spark: SparkSession, folder: str, out_dir: str) -> PanelStore:
+    """The stored panel under ``out_dir`` with the landed rows and then the delivered archives of a data folder.
 
-    New rows get seq numbers after the largest landed seq; first-loaded-wins
-    keeps a landed row over a new one for the same key, and fences are
-    recomputed over the union.  Re-running with the same deliveries gives the
-    same tables (new rows already landed are recognised by their archive hash
-    and line)."""
-    cols = raw.columns
-    max_seq = raw.agg(F.max("seq")).collect()[0][0] or 0
-    fresh = new_rows.withColumn("seq", F.col("seq") + F.lit(max_seq))
-    landed_keys = raw.select("source_file_sha256").distinct()
-    fresh = fresh.join(landed_keys, "source_file_sha256", "left_anti")
-    union = raw.unionByName(fresh.select(*cols))
-    return run_transform(spark, union, registry, out_dir, job_name="refresh_prices")
+    Calling it again adds only what has been delivered since.
+    """
+    landed = tables.price_rows(spark, folder)
+    store = PanelStore(tables.source_registry(spark, folder), out_dir, landed.schema)
+    if store.landed().where("batch = 'landed'").isEmpty():
+        store.add(landed, "landed")
+    delivered = tables.read_table(spark, folder, "source_archives")
+    lineage_log.audited(spark, "refresh_prices", {"source_archives": delivered}, {"raw_prices": landed, "prices_wide": store.wide()},
+                        lambda: store.add_deliveries(delivered, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)))
+    return store
 
 
 def refresh_with_new_deliveries(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    from pricepanel.plans.ingest import new_raw_rows
-    out = out_dir or new_run_dir(spark, "refresh")
-    raw = tables.price_rows(spark, folder)
-    new = new_raw_rows(spark, folder).drop("archive_name", "line_no")
-    return refresh(spark, raw, new, tables.source_registry(spark, folder), out)
+    """The wide panel after newly delivered archives were merged into the stored tables."""
+    return refreshed_panel(spark, folder, out_dir or new_run_dir(spark, "refresh")).wide()
+
+
+def release_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Do newly delivered archives change the states' median markups and their ranking?"""
+    landed, registry = tables.price_rows(spark, folder), tables.source_registry(spark, folder)
+    last = landed.agg(F.max("seq")).first()[0] or 0
+    lines = archives.union_sources(tables.read_table(spark, folder, "source_archives"), registry, dt.datetime(1970, 1, 1), last)
+    both = landed.unionByName(lines.select(*landed.columns))
+    return describe.compare_releases(Panel.from_folder(spark, folder).wide, cleaning.clean_long(both, registry).wide)
