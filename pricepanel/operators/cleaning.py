@@ -86,9 +86,14 @@ def flag_missing(long_df: DataFrame) -> DataFrame:
 
 def outlier_fences(df: DataFrame, by: list[str] | None = None, value: str = "price",
                    k: float = 3.0) -> DataFrame:
-    """Exact q1 and q3 per group and the Tukey fences ``[q1 - k*iqr, q3 + k*iqr]``."""
+    """Exact q1 and q3 per group and the Tukey fences ``[q1 - k*iqr, q3 + k*iqr]``.
+
+    Prices have two decimals, so a group has few distinct ones however many rows it has,
+    and their counts fit into one aggregation.
+    """
     groups = by or ["commodity", "market"]
-    q = quantiles.exact_quantiles(df, groups, value, {"q1": 0.25, "q3": 0.75})
+    quartiles = F.percentile(value, [0.25, 0.75], F.col("_c")).alias("q")
+    q = quantiles.value_counts(df, groups, value).groupBy(*groups).agg(quartiles).withColumns({"q1": F.col("q")[0], "q3": F.col("q")[1]})
     iqr = F.col("q3") - F.col("q1")
     return q.select(*groups, "q1", "q3",
                     (F.col("q1") - k * iqr).alias("lower_fence"),
