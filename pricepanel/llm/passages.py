@@ -176,38 +176,80 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         hashes, offsets, keys, places, at = _text_seeds(block.column("text"))
         rows = []
         for i, (one, wanted) in enumerate(zip(block.column("doc_id").to_pylist(), block.column("wanted").to_pylist())):
+            seen = set()  # a line that a text repeats has the same surroundings again and again
             for n in at[i] + np.flatnonzero(np.isin(keys[at[i]:at[i + 1]].view(np.int64), wanted)):
                 around = hashes[max(offsets[i], places[n] - AROUND):min(offsets[i + 1], places[n] + SEED - SHINGLE + 1 + AROUND)]
-                rows.append((int(keys[n:n + 1].view(np.int64)[0]), one, (around >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                key = int(keys[n:n + 1].view(np.int64)[0])
+                if (key, around.tobytes()) not in seen:
+                    seen.add((key, around.tobytes()))
+                    rows.append((key, one, (around >> np.uint64(32)).astype(np.uint32).view(np.int32)))
         key, doc, around = zip(*rows) if rows else ((), (), ())
         yield pa.record_batch([pa.array(key, pa.int64()), pa.array(doc, pa.int64()), pa.array(around, pa.list_(pa.int32()))], ["key", "doc_id", "around"])
 
 
+def verbatim_partners(values: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
+    """For each text, the first one that has a shortest passage in common with it word for word (itself if none does).
+
+    ``values`` are the shingles of all texts in a row, ``owner`` the number of each one's text.
+    """
+    first = np.arange(n_texts)
+    if len(values) >= WIDTH:
+        runs, whole = longer_runs(values, WIDTH), owner[:len(owner) - WIDTH + 1] == owner[WIDTH - 1:]
+        holder = owner[:len(runs)][whole]
+        _, at, run = np.unique(runs[whole], return_index=True, return_inverse=True)
+        np.minimum.at(first, holder, holder[at][run])
+    return first
+
+
+def may_be_like(hits: np.ndarray) -> np.ndarray:
+    """Rows of ``hits`` (shingles found, -1 behind the end) with a stretch that `like_stretches` could accept."""
+    gain = np.where(hits < 0, -7 * hits.shape[1], 7 * hits.astype(np.int32) - 6)
+    before = np.zeros((len(hits), hits.shape[1] + 1), np.int32)
+    np.cumsum(gain, axis=1, out=before[:, 1:])
+    best = np.maximum.accumulate(before[:, ::-1], axis=1)[:, ::-1]
+    return (best[:, WIDTH:] >= before[:, :-WIDTH]).any(axis=1)
+
+
 def partners(ids: list[int], texts: list[np.ndarray]) -> list[tuple[int, int]]:
     """For each text that shares a passage with one of a smaller id, both ids; ``ids`` ascend."""
     sizes = np.array([len(t) for t in texts])
     at, owner = np.concatenate([[0], np.cumsum(sizes)]), np.repeat(np.arange(len(ids)), sizes)
-    _, number = np.unique(np.concatenate(texts), return_inverse=True)
-    order = np.argsort(number, kind="stable")
-    holders, starts = owner[order], np.concatenate([[0], np.cumsum(np.bincount(number))])
-    earliest, least, found = holders[starts[:-1]], 6 * WIDTH // 7, []
-    for i in range(1, len(ids)):
-        own = number[at[i]:at[i + 1]]
-        before = earliest[own]
-        hit = np.flatnonzero(before < i)
-        if len(hit) < least or not like_stretches(hit):  # too little even of all earlier texts together
-            continue
-        before = before[hit]
-        likely = int(np.bincount(before).argmax())
+    values = np.concatenate(texts)
+    verbatim = verbatim_partners(values, owner, len(ids)).tolist()
+    found = [(ids[i], ids[j]) for i, j in enumerate(verbatim) if ids[j] < ids[i]]
+    _, number = np.unique(values, return_inverse=True)
+    held, times = np.unique(number * len(ids) + owner, return_counts=True)
+    shingle, holders = np.divmod(held, len(ids))  # each text once per shingle
+    starts = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
+    earliest = holders[starts[:-1]][number]
+    # Texts that are too unlike all earlier ones together need no closer look.
+    together = np.full((len(ids), max(WIDTH, sizes.max())), -1, np.int8)
+    together[owner, np.arange(len(owner)) - at[owner]] = earliest < owner
+    left = np.array([ids[j] >= ids[i] for i, j in enumerate(verbatim)]) & may_be_like(together)
+    least = 6 * (6 * WIDTH // 7) // 7  # different shingles in the shortest passage that `common_passages` accepts
+    for i in np.flatnonzero(left).tolist():
+        before = earliest[at[i]:at[i + 1]]
+        likely = int(np.bincount(before[before < i]).argmax())
         if ids[likely] < ids[i] and common_passages(texts[i], texts[likely]):
             found.append((ids[i], ids[likely]))
             continue
-        shared = np.zeros(len(ids), np.int64)
-        for shingle, times in zip(*np.unique(own, return_counts=True)):
-            shared[np.unique(holders[starts[shingle]:starts[shingle + 1]])] += times
-        for j in np.argsort(-shared[:i], kind="stable"):
-            if shared[j] < least:
-                break
+        # What every earlier text has in common with this one; a line counts as often as both repeat it.
+        own, place, own_times = np.unique(number[at[i]:at[i + 1]], return_inverse=True, return_counts=True)
+        size = starts[own + 1] - starts[own]
+        which = np.repeat(np.arange(len(own)), size)
+        entry = np.arange(len(which)) + np.repeat(starts[own] - np.cumsum(size) + size, size)
+        common = np.bincount(holders[entry], np.minimum(own_times[which], times[entry]), len(ids))[:i]
+        enough = np.flatnonzero(common >= least)
+        if not len(enough):
+            continue
+        row = np.full(len(ids), -1)
+        row[enough] = np.arange(len(enough))
+        wanted = row[holders[entry]] >= 0
+        has_own = np.zeros((len(enough), len(own)), np.int8)
+        has_own[row[holders[entry[wanted]]], which[wanted]] = 1
+        has = np.full((len(enough), max(WIDTH, len(place))), -1, np.int8)
+        has[:, :len(place)] = has_own[:, place]
+        for j in enough[may_be_like(has)].tolist():
             if ids[j] < ids[i] and common_passages(texts[i], texts[j]):
                 found.append((ids[i], ids[j]))
                 break
