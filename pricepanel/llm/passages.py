@@ -303,7 +303,7 @@ def find_passages(docs: DataFrame) -> DataFrame:
         return stored(cells.repartition("cell").sortWithinPartitions("cell", "follows").mapInArrow(
             _compare, "doc_id bigint, other_id bigint, start bigint, end bigint, n_words bigint, open array<bigint>"), name)
 
-    signed = docs.mapInArrow(_sign, "key bigint, doc_id bigint")
+    signed = stored(docs.mapInArrow(_sign, "key bigint, doc_id bigint"), "signed")  # read twice
     shared = signed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("final")).where("first < final")
     keyed = stored(signed.join(shared.select("key", "first"), "key"), "seeds")
     pairs = stored(keyed.where("doc_id > first").select("doc_id", "first").distinct(), "pairs")
