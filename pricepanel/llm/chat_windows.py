@@ -10,8 +10,9 @@ backslash after their first character, and backslashes are doubled, so `unescape
 gives the exact text back.
 
 Results for odd input: null roles and texts are empty; turns with equal numbers (or
-none) are ordered by role and text, and repeated rows stay repeated; a turn longer
-than the budget gets a window of its own span, flagged ``over_budget``.
+none) are ordered by role and text, and repeated rows stay repeated; a turn that exceeds
+the budget, alone or together with the system turn, is the only one of its span, and its
+window is flagged ``over_budget``.  No other window exceeds the budget.
 """
 
 from __future__ import annotations
@@ -41,24 +42,37 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256) ->
     ``turns`` has conv_id, turn, role and text.  Columns: conv_id, window, formatted,
     n_repeated (turns at the front that earlier windows hold), n_turns, n_tokens,
     over_budget, and loss_spans, an array of (start, length) in code points of
-    ``formatted``.  Spans take what the budget leaves beside system turn and history.
+    ``formatted``.
+
+    Prefix sums are laid on a grid whose cells hold what the budget leaves beside the
+    system turn and the history.  A span holds the turns that start in one cell; where the
+    last of them reaches too far into the next cell, it is a span of its own.
     """
-    stride = (budget - history) // 2
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    in_cell, in_span = Window.partitionBy("conv_id", "cell"), Window.partitionBy("conv_id", "window")
+    next_span = Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, 1)
     laid_out = (
         turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
         .withColumn("tokens", F.regexp_count("text", F.lit(_TOKEN)) + 3)
         .withColumn("place", F.row_number().over(in_order))
-        .withColumn("before", F.coalesce(F.sum("tokens").over(so_far), F.lit(0)))
-        .withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy(F.floor(F.col("before") / stride))))
-        .withColumn("span_end", F.max(F.col("before") + F.col("tokens")).over(Window.partitionBy("conv_id", "window")))
+        .withColumn("leads", (F.col("place") == 1) & (F.col("role") == "system"))
+        .withColumn("own", F.when(F.col("leads"), 0).otherwise(F.col("tokens")))
+        .withColumn("left", budget - F.coalesce(F.max(F.when(F.col("leads"), F.col("tokens"))).over(Window.partitionBy("conv_id")), F.lit(0)))
+        .withColumn("room", F.greatest(F.col("left") - history, F.floor(F.col("left") / 2), F.lit(1)))
+        .withColumn("before", F.coalesce(F.sum("own").over(so_far), F.lit(0)))
+        .withColumn("cell", F.floor(F.col("before") / F.col("room")))
+        .withColumn("start", F.min("before").over(in_cell))
+        .withColumn("apart", (F.col("before") > F.col("start")) & (F.col("before") + F.col("own") - F.col("start") > F.col("room")))
+        .withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("cell", "apart")))
+        .withColumn("span_end", F.max(F.col("before") + F.col("own")).over(in_span))
+        .withColumn("span_tokens", F.sum("own").over(in_span))
+        .withColumn("spare", F.least(F.lit(history), F.col("left") - F.max("span_tokens").over(next_span)))
         .withColumn("last", F.max("window").over(Window.partitionBy("conv_id")))
     )
-    leads = (F.col("place") == 1) & (F.col("role") == "system")
-    recent = (F.col("window") < F.col("last")) & (F.col("span_end") - F.col("before") <= history)
+    recent = F.col("span_end") - F.col("before") <= F.col("spare")
     shown_in = (
-        F.when(leads, F.sequence("window", "last"))
+        F.when(F.col("leads"), F.sequence("window", "last"))
         .when(recent, F.array("window", F.col("window") + 1))
         .otherwise(F.array("window"))
     )

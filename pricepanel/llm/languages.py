@@ -14,7 +14,6 @@ is ``und``; equal losses go to the first language by name.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,7 +30,6 @@ SIZES = (1, 2, 3, 4)  # n-gram lengths in bytes
 UNKNOWN = "und"
 # Below this score the two best languages are too close to call.
 AMBIGUOUS_BELOW = 0.9
-_LETTER = re.compile(r"[^\W\d_]")
 # Bytes that are part of letters: a-z after lower-casing, and all non-ASCII bytes; others count as one gap.
 _FOLD = np.where((_LOWER >= 97) & (_LOWER < 123) | (np.arange(256) >= 128), _LOWER, 32).astype(np.uint8)
 
@@ -131,7 +129,7 @@ def predict(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: st
         names = np.array([*model.languages, UNKNOWN], object)
         for block in blocks(batches, limit=1 << 18):
             texts = block.column("text")
-            known = np.array([bool(model.languages) and t is not None and _LETTER.search(t) is not None for t in texts.to_pylist()], bool)
+            known = np.array([bool(model.languages) and t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if known.any():
                 best[known], score[known] = decode(model, ngram_counts(texts.filter(pa.array(known))))

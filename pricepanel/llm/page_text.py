@@ -17,6 +17,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,26 +26,46 @@ from pyspark.sql import DataFrame
 from pricepanel.llm.words import blocks
 from pricepanel.session import ensure_workers_import
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A comment, a declaration or a tag.  A tag ends at the first > outside quoted values and holds no < outside them.
+_MARKUP = re.compile(r"""<!--|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^<>])*+)>""")
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 _VOID = {"br", "img", "hr", "meta", "link", "input", "source", "wbr", "area", "base", "col", "embed", "track", "param"}
 _BLOCK = set("html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
              "blockquote pre figure figcaption address details summary hr header footer nav aside form fieldset dialog menu".split())
 _NO_TEXT = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "fieldset", "canvas", "audio", "video", "object"}
-_NO_TEXT_NAMES = re.compile(
+# Class names, ids and roles of parts that are no article: the first or last word of a name ...
+_FURNITURE = set("ad ads advert adverts advertisement advertising sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer "
+                 "cookie cookies consent banner notice notices newsletter subscribe popup modal comment comments disqus respond replies pagination pager masthead "
+                 "topbar".split())
+# ... and words that say so only at the start of a name (share-buttons, but not market-share).
+_FURNITURE_FIRST = _FURNITURE | {"widget", "widgets", "share", "sharing", "social", "related", "recommended"}
+_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|cookies?\w*|consent|notices?|newsletter|subscribe|"
     r"popup|modal|comments?|disqus|respond|replies|share|sharing|social|related|recommended|widget|pagination|pager|masthead|topbar|site-header)(?:$|[\s_-])", re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # A start tag closes an open element of the second kind, up to an element of the third.
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
 
+# Only these can be page furniture by their name; a paragraph or heading is not.
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_WRITTEN = _HEADINGS | {"p", "article", "main"}
+
+
+def _is_furniture(names: str) -> bool:
+    for name in names.lower().split():
+        parts = re.split("[-_]+", name.strip("-_"))
+        if parts[0] in _FURNITURE_FIRST or parts[-1] in _FURNITURE or name == "site-header":
+            return True
+    return False
+
+
 class Block:
     """A block element: its place in the tree, and what stands in it, in order."""
 
-    def __init__(self, tag: str, parent: Block | None, aside: bool):
-        self.tag, self.parent, self.aside, self.empty = tag, parent, aside, False
+    def __init__(self, tag: str, parent: Block | None, aside: bool, names: str = ""):
+        self.tag, self.parent, self.aside, self.names, self.empty = tag, parent, aside, names, False
         self.content: list[str | Block] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
@@ -54,6 +75,7 @@ def parse(page: str) -> Block:
     """The page's blocks as a tree; inline elements only add to the counts of their block."""
     root = Block("body", None, False)
     stack: list[tuple[str, Block]] = [("body", root)]
+    open_tags, endless = Counter(), set()  # how many of each are open; raw elements without an end from here on
     at, links = 0, 0
 
     def text(until: int) -> None:
@@ -66,9 +88,12 @@ def parse(page: str) -> Block:
 
     def close(names: set[str], within: set[str]) -> None:
         nonlocal links
+        if not any(open_tags[name] for name in names):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] in names:
                 links -= sum(name == "a" for name, _ in stack[i:])
+                open_tags.subtract(name for name, _ in stack[i:])
                 del stack[i:]
                 return
             if stack[i][0] in within:
@@ -78,6 +103,10 @@ def parse(page: str) -> Block:
         text(found.start())
         at = found.end()
         tag = (found[2] or "").lower()
+        if found[0] == "<!--":
+            at = page.find("-->", at) + 3
+            if at < 3:
+                at = len(page)
         if not tag:
             continue
         if found[1]:
@@ -85,8 +114,14 @@ def parse(page: str) -> Block:
             continue
         block = stack[-1][1]
         if tag in _RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if tag == "svg" and found[3].endswith("/") or tag in endless:
+                continue
+            if end := re.compile(rf"</{tag}\s*>", re.I).search(page, at):
+                at = end.end()
+            elif tag in ("svg", "template", "noscript"):  # what follows is still the page
+                endless.add(tag)
+            else:
+                at = len(page)
             continue
         if tag in ("html", "body"):
             continue
@@ -102,14 +137,15 @@ def parse(page: str) -> Block:
         if tag in _VOID:
             continue
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])) if found[3] else ""
-        inside = any(name in ("article", "main") for name, _ in stack)
-        aside = tag in _NO_TEXT or tag == "header" and not inside or bool(names and tag not in ("article", "main") and _NO_TEXT_NAMES.search(names))
+        inside = open_tags["article"] or open_tags["main"]
+        aside = tag in _NO_TEXT or tag == "header" and not inside or tag not in _WRITTEN and _is_furniture(names)
         if tag in _BLOCK or aside:
-            own = Block(tag, block, aside)
+            own = Block(tag, block, aside, names)
             block.content.append(own)
             stack.append((tag, own))
         else:
             stack.append((tag, block))
+        open_tags[tag] += 1
         links += tag == "a"
     text(len(page))
     _empty_asides(root)
@@ -127,30 +163,42 @@ def _in_order(root: Block) -> list[Block]:
 def _empty_asides(root: Block) -> None:
     """Mark the parts that are no article by their kind, and all in them, as empty.
 
-    While that leaves no article element of those on the page, or under a tenth of the
-    text outside links where there is none, the outermost part with most of it stays.
+    While that leaves no text of the page's article elements, or under a tenth of the text
+    outside links where there are none, the outermost part with most of it stays, and with
+    it the parts of the same tag and names.
     """
     all_blocks = _in_order(root)
-    articles = any(b.tag in ("article", "main") for b in all_blocks)
-    held = {b: (b.tag in ("article", "main"), b.chars - b.link_chars) for b in all_blocks}
+    articles = set()
+    for b in all_blocks:
+        if b.tag in ("article", "main") or b.parent in articles:
+            articles.add(b)
+    own = {b: b.chars - b.link_chars for b in all_blocks}
+    if not any(own[b] for b in articles):
+        articles = set()
+    held = {b: own[b] if b in articles or not articles else 0 for b in all_blocks}
+    needed = 1 if articles else sum(held.values()) / 10
+    counted = dict(held)
     for b in reversed(all_blocks):
         if b.parent:
-            held[b.parent] = held[b.parent][0] or held[b][0], held[b.parent][1] + held[b][1]
+            held[b.parent] += held[b]
     while True:
         kept, outermost = 0, []
         for b in all_blocks:
             b.empty = b.aside or bool(b.parent and b.parent.empty)
             if not b.empty:
-                kept += b.tag in ("article", "main") if articles else 10 * (b.chars - b.link_chars)
+                kept += counted[b]
             elif not b.parent.empty:
                 outermost.append(b)
-        if not outermost or kept >= (1 if articles else held[root][1]):
+        if not outermost or kept >= needed:
             return
-        max(outermost, key=held.get).aside = False
+        most = max(outermost, key=held.get)
+        for b in outermost:
+            if (b.tag, b.names) == (most.tag, most.names):
+                b.aside = False
 
 
 def main_block(root: Block) -> Block:
-    """The block that holds the article."""
+    """The block that holds the article; a heading that stands before it is moved into it."""
     all_blocks = _in_order(root)
     for block in reversed(all_blocks):
         if block.parent and not block.empty:
@@ -174,6 +222,9 @@ def main_block(root: Block) -> Block:
     while best.parent and best.parent.parent and any(
             isinstance(c, Block) and c is not best and c.density >= least > 0 for c in best.parent.content):
         best = best.parent
+    if best.parent:
+        before = best.parent.content[:best.parent.content.index(best)]
+        best.content[:0] = [b for b in before if isinstance(b, Block) and b.tag in _HEADINGS]
     return best
 
 

@@ -28,6 +28,8 @@ from pricepanel.session import ensure_workers_import, new_run_dir
 
 WEIGHTS, SHARE, MAX_USES = (5, 2, 1), 1.5, 2
 _BUCKETS = 1 << 12
+# Tables with a row for each pattern are sent to all tasks up to this number of patterns; beyond, Spark joins by shuffle.
+BROADCAST_PATTERNS = 100_000
 
 
 def target_words(sizes: dict[str | None, int], weights=WEIGHTS, share: float = SHARE, most: float = MAX_USES) -> dict[str | None, float]:
@@ -45,7 +47,6 @@ def target_words(sizes: dict[str | None, int], weights=WEIGHTS, share: float = S
             left -= out[s]
         open_ -= full
     return out
-    return out
 
 
 def route_words(patterns: dict[str, tuple[list, int]], targets: dict, uses: int = MAX_USES) -> dict[str, int]:
@@ -122,24 +123,28 @@ def mix_sources(docs: DataFrame, seed: int = 1, weights=WEIGHTS, share: float =
         [(p, sum(sizes[s] for s in sources), float(sum(targets[s] for s in sources)), routed[p] // max(words, 1), routed[p] % max(words, 1))
          for p, (sources, words) in patterns.items()], "pattern string, source_size long, target double, uses long, more long")
 
+    def per_pattern(rows: DataFrame) -> DataFrame:
+        """Spares the documents of a large source from meeting in one task."""
+        return F.broadcast(rows) if len(patterns) <= BROADCAST_PATTERNS else rows
+
     # Documents used once more: in hash order, as long as their words fit into ``more``.  Sums per bucket show
     # in which bucket that ends, so only this bucket's documents need an order among themselves.
     place = F.xxhash64("doc_id", F.lit(seed))
-    ranked = sized.join(plan, F.coalesce(sized["pattern"], F.lit("")) == F.coalesce(plan["pattern"], F.lit(""))).drop(plan["pattern"]).withColumn(
+    ranked = sized.join(per_pattern(plan), F.coalesce(sized["pattern"], F.lit("")) == F.coalesce(plan["pattern"], F.lit(""))).drop(plan["pattern"]).withColumn(
         "place", place).withColumn("bucket", F.pmod("place", F.lit(_BUCKETS)))
     sums = ranked.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"), F.first("more").alias("more"))
     before = F.sum("words").over(Window.partitionBy("pattern").orderBy("bucket")) - F.col("words")
     border = sums.withColumn("before", before).where("before <= more AND before + words > more").select(
         F.coalesce("pattern", F.lit("")).alias("name"), F.col("bucket").alias("last"), "before")
-    ranked = ranked.join(border, F.coalesce("pattern", F.lit("")) == F.col("name"), "left")
+    ranked = ranked.join(per_pattern(border), F.coalesce("pattern", F.lit("")) == F.col("name"), "left")
     inside = ranked.where("bucket = last").withColumn(
         "up_to", F.col("before") + F.sum("size").over(Window.partitionBy("pattern").orderBy("place", "doc_id")))
     others = ranked.where("last IS NULL OR bucket <> last").withColumn("up_to", F.when(F.col("bucket") < F.col("last"), F.lit(0)))
     chosen = inside.unionByName(others).withColumn("again", F.coalesce(F.col("up_to") <= F.col("more"), F.lit(False)))
     # One more document fills most of what is left.
     left = chosen.groupBy("name").agg((F.first("more") - F.sum(F.when(F.col("again"), F.col("size")).otherwise(0))).alias("left"))
-    filler = chosen.where("NOT again").join(left, "name").where("size > 0 AND size <= left").groupBy("name").agg(
+    filler = chosen.where("NOT again").join(per_pattern(left), "name").where("size > 0 AND size <= left").groupBy("name").agg(
         F.max(F.struct("size", "place")).alias("filler")).select("name", F.col("filler.place").alias("filler"))
-    chosen = chosen.join(filler, "name", "left")
+    chosen = chosen.join(per_pattern(filler), "name", "left")
     again = F.col("again") | F.coalesce(F.col("place") == F.col("filler"), F.lit(False))
     return chosen.select("doc_id", "size", "source_size", "target", (F.col("size") * (F.col("uses") + again.cast("long"))).alias("taken"))

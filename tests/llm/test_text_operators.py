@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pricepanel.llm import (
     chat_windows, components, decontaminate, languages, ngram_join, page_text, passages, quality_lines, source_mix, target_likelihood, token_counts,
@@ -151,6 +153,16 @@ def test_base_measures(spark, docs):
     assert {r.doc_id for r in target_likelihood.keep(docs, docs.where("doc_id = 1")).collect()} >= {1, 2}
 
 
+def test_verdict_does_not_depend_on_being_trusted(spark):
+    """Texts of one kind are kept at like rates, and texts of another kind go, in a collection of 120."""
+    plain = [(i, " ".join(random.Random(i).choices(words(100, 70).split(), k=80))) for i in range(100)]
+    odd = [(100 + i, " ".join(random.Random(i).choices(words(100, 71).split(), k=80))) for i in range(20)]
+    given = spark.createDataFrame(plain + odd, "doc_id long, text string").withColumn("row", F.lit(1))
+    kept = {r.doc_id for r in target_likelihood.judge(given, given.where("doc_id < 50")).where("kept").collect()}
+    assert len(kept & set(range(50))) >= 48 and len(kept & set(range(50, 100))) >= 48 and not kept & set(range(100, 120))
+    assert {r.doc_id for r in target_likelihood.keep(given, given.where("doc_id < 50")).collect()} == kept
+
+
 def test_windows_read_back(spark):
     marks = "</s>[INST] \\<|user|>\\\\ [/INST]<"
     rows = [(1, 0, "system", marks), *[(1, i, "user" if i % 2 else "assistant", marks + words(150, i)) for i in range(1, 12)], (2, None, None, None)]
@@ -163,6 +175,22 @@ def test_windows_read_back(spark):
     assert (one.n_turns, one.loss_chars, one.loss_sha256) == (12, len(targets), hashlib.sha256(targets.encode()).hexdigest())
 
 
+@pytest.mark.parametrize("system", [0, 40, 500, 900])
+def test_windows_keep_the_budget(spark, system):
+    """Only a turn that is too long by itself, or beside the system turn, may exceed it."""
+    pick = random.Random(system)
+    sizes = {c: [system] * (system > 0) + [pick.choice([5, 60, 370, 900, 1500]) for _ in range(12)] for c in range(12)}
+    rows = [(c, i, "system" if system and not i else "user", " ".join(["word"] * n)) for c, turns in sizes.items() for i, n in enumerate(turns)]
+    found = chat_windows.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    lead = system + 3 if system else 0
+    for r in found:
+        assert r.over_budget == (r.n_tokens > 1024)
+        assert not r.over_budget or r.n_turns == 1 + bool(system)
+        assert r.n_tokens > lead
+    assert sum(r.n_turns - r.n_repeated for r in found) == len(rows)
+    assert any(r.n_repeated > bool(system) for r in found)
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
 
@@ -177,8 +205,8 @@ def test_languages(spark, nothing):
     kinds = {"en": "the cat and the dog of this house", "de": "der hund und die katze in dem haus", "fr": "le chat et le chien dans la maison"}
     rows = [(i, " ".join(random.Random(i).sample(t.split(), 6)), k) for i, (k, t) in enumerate(list(kinds.items()) * 30)]
     model = languages.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    asked = spark.createDataFrame([(1, kinds["de"]), (2, kinds["fr"]), (3, None), (4, "12 !")], "doc_id long, text string")
-    assert {r.doc_id: r.lang_pred for r in languages.predict(asked, model).collect()} == {1: "de", 2: "fr", 3: "und", 4: "und"}
+    asked = spark.createDataFrame([(1, kinds["de"]), (2, kinds["fr"]), (3, None), (4, "12 !"), (5, "½ ² ①")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in languages.predict(asked, model).collect()} == {1: "de", 2: "fr", 3: "und", 4: "und", 5: "und"}
     assert languages.fit(nothing.selectExpr("*", "source AS lang")).languages == []
 
 
@@ -197,6 +225,32 @@ def test_wrappers_named_like_page_furniture_keep_the_article():
             assert page_text.extract("<body><nav><a href=x>Menu</a></nav>" + wrapper.format(inner) + "<footer>End</footer></body>") == words(60, 60)
 
 
+def test_article_text_survives_odd_names_and_markup():
+    one, two, three = (words(40, 70 + i) for i in range(3))
+    widgets = f"<article><div class=elementor-widget><p>{one}</p></div><div class='elementor-widget'><p>{two}</p></div></article>"
+    assert page_text.extract(f"<body><nav>Menu</nav>{widgets}</body>") == f"{one}\n{two}"
+    assert page_text.extract(f"<article><p class=text-navy>{one}</p><p class=market-share>{two}</p></article>") == f"{one}\n{two}"
+    assert page_text.extract(f"<article><p>{one}</p><svg class=i /><p>{two}</p><svg><path d=x></svg><p>{three}</p></article>") == f"{one}\n{two}\n{three}"
+    whole = f"<article><div class=widget><p>{one}</p></div><div class=widget><p>{two}</p></div></article>"
+    assert page_text.extract(whole) == f"{one}\n{two}"
+    beside = f"<body><nav><a href=x>Menu</a></nav><div><h1>Head</h1><div><p>{one}</p><p>{two}</p><p>{three}</p></div></div><footer>End</footer></body>"
+    assert page_text.extract(beside) == f"Head\n{one}\n{two}\n{three}"
+
+
+def test_named_page_furniture_is_left_out():
+    text = words(60, 80)
+    for name in ("site-footer", "cookie-banner", "related-posts", "share-buttons", "post-comments", "widget", "ad-slot", "main-nav", "sidebar widget-area",
+                 "newsletter-signup"):
+        assert page_text.extract(f"<article><p>{text}</p><div class='{name}'><p>Other words here</p></div></article>") == text
+
+
+@pytest.mark.parametrize("piece", ["a <b ", "<b>", "<b x='", "<svg>", "<!a ", "<div>", "</i>", "<p><b>", "<li>x", "<!--", '<a "'])
+def test_broken_markup_takes_linear_time(piece):
+    started = time.process_time()
+    page_text.extract(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 30
+
+
 def test_line_quality(spark, docs, nothing):
     good = [(i, "\n".join(words(12, 10 * i + k) for k in range(3))) for i in range(60)]
     bad = [(100 + i, re.sub(r"(\w)\b", r"\1$$$", text)) for i, text in good]
