@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     shared_dir(links.sparkSession)
     links, before = _largest_first(links.select("a", "b")).checkpoint(), None
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before or not state[0]:
             return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).unionByName(
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct().join(

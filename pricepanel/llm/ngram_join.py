@@ -10,8 +10,10 @@ or more.  The search has three parts:
 * In a cell, shingles are hashed into groups and each set's group counts are a point
   in an R-tree.  The sum over groups of the smaller count bounds the overlap from
   above, for points and for whole nodes, so most pairs are never looked at.  The
-  surviving pairs are verified on the full sets.  Sets that are already connected are
-  not compared again, so thousands of near copies cost no more than their number.
+  surviving pairs are verified on the full sets.  First, sets that stand side by side in
+  the order of a min-hash are compared, for several of them; this connects nearly all
+  near copies.  The tree is searched only for sets outside the largest component, so
+  thousands of near copies cost in proportion to their number.
 
 Cells are filled twice: first around the smallest member of each key, then, for the
 keys whose members are still in different components, with all of these members.  Cells
@@ -25,6 +27,7 @@ without doc_id are returned with null component_id.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +43,7 @@ BANDS, ROWS = 40, 3
 # Shingles that a block of a cell holds at most, beside one document.
 CELL_SHINGLES = 2_000_000
 _FAN = 16
+_ORDERS = 12  # min-hash orders in which neighbours are compared before the tree is searched
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _TIMES = (_SEEDS[:BANDS * ROWS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _PLUS = (_SEEDS[BANDS * ROWS:] >> np.uint64(32)).astype(np.uint32)
@@ -118,27 +122,39 @@ class CountTree:
 
 def link_sets(ids: list[int], components: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect all sets of a cell that reach one another, without those inside a given component."""
-    order = sorted(range(len(ids)), key=lambda i: (int(sets[i][0]), len(sets[i])))  # like sets often share their smallest element
-    sets, sizes = [sets[i] for i in order], np.array([len(sets[i]) for i in order])
-    groups = np.int64(min(1024, max(16, 1 << int(sizes.max() // 4).bit_length())))
-    counts = np.stack([np.bincount(s & (groups - 1), minlength=groups).astype(np.int32) for s in sets])
-    tree, above, links = CountTree(counts, sizes), {}, []
+    sizes, above, links = np.array([len(s) for s in sets]), {}, []
 
     def root(x: int) -> int:
         while (up := above.get(x, x)) != x:
             above[x] = x = above.get(up, up)
         return x
 
-    for i, at in enumerate(order):
-        for j in tree.search(counts[i], int(sizes[i])):
-            if j >= i:
-                break
-            one, two = root(components[at]), root(components[order[j]])
-            if one != two:
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * both >= 75 * (sizes[i] + sizes[j] - both):
-                    above[max(one, two)] = min(one, two)
-                    links.append((ids[at], ids[order[j]]))
+    def compare(i: int, j: int) -> None:
+        one, two = root(components[i]), root(components[j])
+        if one != two and 4 * min(sizes[i], sizes[j]) >= 3 * max(sizes[i], sizes[j]):
+            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * both >= 75 * (sizes[i] + sizes[j] - both):
+                above[max(one, two)] = min(one, two)
+                links.append((ids[i], ids[j]))
+
+    values, starts = np.concatenate(sets), np.cumsum(sizes) - sizes
+    for seed in _SEEDS[:_ORDERS]:
+        order = np.lexsort((sizes, np.minimum.reduceat((values.view(np.uint64) ^ seed) * (seed | np.uint64(1)), starts)))
+        for i, j in zip(order[1:].tolist(), order[:-1].tolist()):
+            compare(i, j)
+
+    roots = [root(c) for c in components]
+    largest, members = Counter(roots).most_common(1)[0]
+    if members == len(ids):
+        return links
+    order = np.lexsort((sizes, np.minimum.reduceat(values, starts)))  # like sets often share their smallest element
+    groups = np.int64(min(1024, max(16, 1 << int(sizes.max() // 4).bit_length())))
+    counts = np.stack([np.bincount(sets[i] & (groups - 1), minlength=groups).astype(np.int32) for i in order])
+    tree = CountTree(counts, sizes[order])
+    for place, i in enumerate(order.tolist()):
+        if roots[i] != largest:
+            for j in order[tree.search(counts[place], int(sizes[i]))].tolist():
+                compare(i, j)
     return links
 
 
@@ -220,8 +236,9 @@ def link_components(docs: DataFrame) -> DataFrame:
     in_row = F.when(F.col("rest"), F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: F.concat_ws(".", "key", row, c)))
     cells = left.select(F.explode(F.array_union(in_column, F.coalesce(in_row, F.array().cast("array<string>")))).alias("cell"), "doc_id", "component")
     # Members that meet in many keys need to do so once.
-    alike = cells.groupBy("cell").agg(F.sum(F.xxhash64("doc_id") % 1_000_000_007).alias("members"), F.count("*").alias("n"))
-    once = alike.groupBy("members", "n").agg(F.min("cell").alias("cell")).select("cell")
+    alike = cells.groupBy("cell").agg(F.sum(F.xxhash64("doc_id") % 1_000_000_007).alias("members"),
+                                      F.bit_xor(F.xxhash64("doc_id")).alias("others"), F.count("*").alias("n"))
+    once = alike.groupBy("members", "others", "n").agg(F.min("cell").alias("cell")).select("cell")
     more = stored(_search(cells.join(once, "cell"), sets), "more-links")
     # What is known to be connected goes in as links to its smallest member, which settles in few rounds.
     found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))

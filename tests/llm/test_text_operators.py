@@ -6,6 +6,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,29 @@ def test_near_copies_share_a_component(docs, nothing):
     assert ngram_join.link_components(nothing).count() == 0
 
 
+def test_cell_links_equal_all_pairs():
+    """Chains, groups and single sets: the same components as from comparing every pair."""
+    pick = np.random.default_rng(3)
+    for trial in range(60):
+        bases = [np.unique(pick.integers(-2**63, 2**63 - 1, pick.integers(1, 60))) for _ in range(6)]
+        sets = []
+        for _ in range(pick.integers(2, 70)):
+            base = bases[pick.integers(6)]
+            kept = base[pick.random(len(base)) > pick.choice([0, 0.1, 0.3])]
+            sets.append(np.unique(np.concatenate([kept, pick.integers(-2**63, 2**63 - 1, pick.integers(0 if len(kept) else 1, 5))])))
+        ids = list(range(len(sets)))
+        expected = list(ids)
+        for i in ids:
+            for j in range(i):
+                both = len(np.intersect1d(sets[i], sets[j]))
+                if 4 * both >= 3 * (len(sets[i]) + len(sets[j]) - both):
+                    expected = [expected[j] if e == expected[i] else e for e in expected]
+        found = list(ids)
+        for a, b in ngram_join.link_sets(ids, ids, sets):
+            found = [found[a] if f == found[b] else f for f in found]
+        assert len(set(zip(expected, found))) == len(set(expected)) == len(set(found))
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (60, 60)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}
