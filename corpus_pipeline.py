@@ -2,6 +2,10 @@
 
 Each stage takes all documents that the one before kept and is written before the next
 one reads it, so a lost executor costs no more than a part of one stage.
+
+Results for odd input: a document without text fails the quality rules; one without
+doc_id gets an id; of rows with the same doc_id one stays; further columns are carried
+along, whatever their names and types; an empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -28,7 +32,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest doc_id, of each group of near copies, and one row of each doc_id."""
     repeated = docs.groupBy("doc_id").count().where("count > 1")
-    one_each = rows_with_ids(docs, repeated).groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    one_each = rows_with_ids(docs, repeated).groupBy("doc_id").agg(
+        F.min_by(F.struct(*docs.columns), F.to_json(F.struct(*docs.columns))).alias("row")).select("row.*")
     docs = rows_with_ids(docs, repeated, "left_anti").unionByName(one_each)
     others = ngram_join.link_components(docs).where("component_id <> doc_id")
     return rows_with_ids(docs, others, "left_anti")
@@ -46,9 +51,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with how often each is used."""
-    mix = source_mix.mix_sources(docs.withColumn("sources", F.array("source"))).where("taken > 0")
-    return docs.join(mix.select("doc_id", "size", (F.col("taken") / F.col("size")).cast("int").alias("uses")), "doc_id")
+    """The documents that the mix takes, with their words (``size``) and how often each is used (``uses``).
+
+    Where documents have a column of such a name, an underscore is added to the new one.
+    """
+    taken = {c.lower() for c in docs.columns}
+    size, uses = (name + "_" * next(n for n in range(len(taken) + 1) if name + "_" * n not in taken) for name in ("size", "uses"))
+    mix = source_mix.mix_sources(docs.select("doc_id", "text", F.array("source").alias("sources"))).where("taken > 0")
+    return docs.join(mix.select("doc_id", F.col("size").alias(size), (F.col("taken") / F.col("size")).cast("int").alias(uses)), "doc_id")
 
 
 STAGES = [
