@@ -70,7 +70,7 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256) ->
         .withColumn("spare", F.least(F.lit(history), F.col("left") - F.max("span_tokens").over(next_span)))
         .withColumn("last", F.max("window").over(Window.partitionBy("conv_id")))
     )
-    recent = F.col("span_end") - F.col("before") <= F.col("spare")
+    recent = (F.col("window") < F.col("last")) & (F.col("span_end") - F.col("before") <= F.col("spare"))
     shown_in = (
         F.when(F.col("leads"), F.sequence("window", "last"))
         .when(recent, F.array("window", F.col("window") + 1))
