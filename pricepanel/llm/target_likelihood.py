@@ -54,8 +54,8 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     keys = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("good", F.lit(1))
     if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
         keys = F.broadcast(keys)
-    grams = docs.select("doc_id", "text").join(keys, "doc_id", "left").selectExpr("good", f"{_FOLD} AS fold", f"{_WORDS} AS words").selectExpr(
-        "good", f"explode(transform({_GRAMS}, b -> fold * {BUCKETS} + b)) AS bucket")
+    grams = docs.select("doc_id", "text").join(keys, "doc_id", "left").selectExpr("good", f"{_FOLD} * {BUCKETS} AS first", f"{_WORDS} AS words").selectExpr(
+        "good", "first", f"explode({_GRAMS}) AS gram").selectExpr("good", "coalesce(first, 0) + gram AS bucket")
     raw, good = [[0] * BUCKETS for _ in range(FOLDS)], [[0] * BUCKETS for _ in range(FOLDS)]
     for bucket, n, n_good in grams.groupBy("bucket").agg(F.count("*"), F.count("good")).collect():  # FOLDS * BUCKETS rows at most
         raw[bucket // BUCKETS][bucket % BUCKETS] = n
@@ -70,7 +70,7 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
 
 
 def base_measures(docs: DataFrame, *more: str) -> DataFrame:
-    """Per row: doc_id, columns named in ``more``, the text's part, its words and the counts on which the base rules rest.
+    """Per row: doc_id, columns named in ``more``, the first bucket of the text's part, its words and the counts on which the base rules rest.
 
     n_repeat_words counts words in three-word windows found twice or more in the
     text.  Each window becomes one number, a hash with the window's position in its
@@ -79,7 +79,7 @@ def base_measures(docs: DataFrame, *more: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: _length_without(line, _SPACE) > 0)
     found = docs.select(
-        "doc_id", *more, F.expr(f"coalesce({_FOLD}, 0)").alias("fold"), F.expr(_WORDS).alias("words"), _length_without(text, _SPACE).alias("word_chars"),
+        "doc_id", *more, F.expr(f"coalesce({_FOLD} * {BUCKETS}, 0)").alias("first"), F.expr(_WORDS).alias("words"), _length_without(text, _SPACE).alias("word_chars"),
         (F.length(text) - _length_without(text, _SYMBOLS)).alias("n_symbols"), lines.alias("lines"),
     )
     found = found.selectExpr(
@@ -93,7 +93,7 @@ def base_measures(docs: DataFrame, *more: str) -> DataFrame:
                                OR coalesce(shiftright(x, bits) = shiftright(get(windows, i + 1), bits), false)),
         x -> x & (shiftleft(1L, bits) - 1))) AS repeated""")
     return found.selectExpr(
-        "doc_id", *more, "fold", "words", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "doc_id", *more, "first", "words", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "aggregate(repeated, 0L, (n, p) -> n + 3) - aggregate(transform(repeated, (p, i) -> greatest(3 - (get(repeated, i + 1) - p), 0)), 0L,"
         " (n, p) -> n + coalesce(p, 0)) AS n_repeat_words")
 
@@ -106,7 +106,7 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, *mo
     """
     ratios = F.split(F.lit(",".join(map(str, bucket_ratios(docs, trusted)))), ",").cast("array<double>")
     scored = base_measures(docs, *more).withColumn("grams", F.expr(_GRAMS)).withColumn("score", F.coalesce(
-        F.aggregate("grams", F.lit(0.0), lambda total, b: total + F.get(ratios, F.col("fold") * BUCKETS + b)) / F.nullif(F.size("grams"), F.lit(0)),
+        F.aggregate("grams", F.lit(0.0), lambda total, b: total + F.get(ratios, F.col("first") + b)) / F.nullif(F.size("grams"), F.lit(0)),
         F.lit(0.0)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = scored.select(
