@@ -1,6 +1,7 @@
 """Cleaning rules on small hand-built raw rows, including odd ones."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,30 @@ def test_dedup_treats_null_keys_as_equal(spark):
     out = cleaning.dedup_keep_first(spark.createDataFrame(rows, RAW_SCHEMA)).collect()
     assert len(out) == 1 and out[0]["seq"] == 1
     assert F is not None
+
+
+def test_one_test_of_a_row_agrees_with_the_list_of_checks(spark, registry):
+    # made-up dirty values for every field that has a rule
+    odd = {"date": [None, "", "NA", "2020-02-01", "30-02-2017", "29-02-2020", "01-02-2020\n"], "state": [None, "", "nan", " "], "market": [None, "NA", "retail", "Retail"],
+           "commodity": [None, "None"], "price": [None, "", "N/A", "NaN", "1,2", "1.", "-1", "1.5"], "unit": [None, "null"], "ds": [None, 1, 99],
+           "sha": [None, "NA", "a" * 63, "a" * 65, "A" * 64, "g" * 64, "é" * 32, "0f" * 32]}
+    rows = [raw_row(i, **{field: value}) for i, (field, value) in enumerate((f, v) for f, values in odd.items() for v in values)]
+    raw = spark.createDataFrame([*rows, (*raw_row(len(rows))[:-1], None)], RAW_SCHEMA)
+    prepared = contracts.prepared_raw(raw, registry)
+    listed = {r["seq"] for r in prepared.where(F.size(contracts.failed_checks_column(prepared)) > 0).collect()}
+    result = cleaning.clean_long(raw, registry)
+    assert {r["seq"] for r in result.quarantine.collect()} == listed and len(listed) == 26
+    assert {r["seq"] for r in result.typed.collect()} == set(range(len(rows) + 1)) - listed
+
+
+def test_cleaning_compiles_to_methods_that_the_jvm_optimises(spark, registry, tmp_path):
+    """Methods beyond 8,000 bytes of code are interpreted, which is several times slower."""
+    spark.createDataFrame([raw_row(1)], RAW_SCHEMA).write.parquet(f"{tmp_path}/raw")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the code of an adaptive plan is only known after its run
+    try:
+        typed = cleaning.clean_long(spark.read.parquet(f"{tmp_path}/raw"), registry).typed
+        code = typed._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
