@@ -119,3 +119,11 @@ def test_cleaning_compiles_to_methods_that_the_jvm_optimises(spark, registry, tm
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) < 8000
+
+
+def test_long_table_is_planned_without_a_job(spark, registry):
+    raw = spark.createDataFrame([raw_row(1), raw_row(2, market="Retail", price="25")], RAW_SCHEMA)
+    spark.sparkContext.setJobGroup("plan-long", "only the columns are needed")
+    assert cleaning.clean_long(raw, registry).long.columns == cleaning.LONG_COLUMNS
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan-long")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
