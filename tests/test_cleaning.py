@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pricepanel.operators import cleaning, contracts, reshape
+from pricepanel.operators import audits, cleaning, contracts, reshape
 
 SHA = "a" * 64
 TS = dt.datetime(2020, 1, 2, 3, 4, 5)
@@ -127,3 +127,22 @@ def test_long_table_is_planned_without_a_job(spark, registry):
     assert cleaning.clean_long(raw, registry).long.columns == cleaning.LONG_COLUMNS
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan-long")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_both_tables_and_the_accounting_reuse_the_kept_rows(spark, registry):
+    rows = [raw_row(1), raw_row(2, price="2100"), raw_row(3, market="Retail", price="25"), raw_row(4, state="Goa", price=None), raw_row(5, price="x")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    result = cleaning.clean_long(raw.mapInPandas(counted, RAW_SCHEMA), registry)
+    long_df, wide = result.tables
+    assert long_df.count() == 3
+    assert wide.collect() == cleaning.clean_long(raw, registry).wide.collect()
+    assert read.value == len(rows)
+    assert [tuple(r) for r in audits.row_accounting(result).collect()] == [(1, 5, 1, 1, 3, 1, 1)]
+    assert read.value == 2 * len(rows)
