@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricepanel.operators import audits, cleaning, contracts, reshape
+from pricepanel.plans.panel import Panel
 
 SHA = "a" * 64
 TS = dt.datetime(2020, 1, 2, 3, 4, 5)
@@ -146,3 +147,14 @@ def test_both_tables_and_the_accounting_reuse_the_kept_rows(spark, registry):
     assert read.value == len(rows)
     assert [tuple(r) for r in audits.row_accounting(result).collect()] == [(1, 5, 1, 1, 3, 1, 1)]
     assert read.value == 2 * len(rows)
+
+
+def test_price_rows_equal_the_long_table_without_its_other_columns(spark, registry):
+    rows = [raw_row(1, price=None), raw_row(2, price="2500"), raw_row(None, date="02-02-2020", price="1"), raw_row(0, date="02-02-2020"),
+            raw_row(3, market="Retail", price="25"), raw_row(3, market="Retail", price="25"), raw_row(4, state="Goa", market="Retail", price="x")]
+    rows += [raw_row(10 + i, state="Goa", date=f"{i + 1:02d}-03-2020", price=str(100 + i)) for i in range(9)] + [raw_row(30, state="Goa", price="9999")]
+    panel = Panel(spark.createDataFrame(rows, RAW_SCHEMA), registry)
+    columns = [*cleaning.KEY, "price", "price_missing", "price_outlier"]
+    assert set(panel.flagged_prices.columns) == set(columns)
+    found, expected = (sorted(map(str, df.select(*columns).collect())) for df in (panel.flagged_prices, panel.long))
+    assert found == expected and len(found) == 13
